@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_matches_sql, data_dir
-from vecloom.plans import jobs, prepare, quality, search
+from vecloom.plans import jobs, prepare, quality, reports, search, telemetry
 
 CASES = {
     "exact_knn": (search.exact_knn, search.EXACT_KNN_SQL),
@@ -31,6 +31,21 @@ CASES = {
     "job_failure_summary": (jobs.job_failure_summary, jobs.JOB_FAILURE_SUMMARY_SQL),
     "job_listing": (jobs.job_listing, jobs.JOB_LISTING_SQL),
     "build_stage_times": (jobs.build_stage_times, jobs.BUILD_STAGE_TIMES_SQL),
+    "run_metrics_builds": (reports.run_metrics_builds, reports.RUN_METRICS_BUILDS_SQL),
+    "run_metrics_searches": (reports.run_metrics_searches, reports.RUN_METRICS_SEARCHES_SQL),
+    "memory_profile_summary": (reports.memory_profile_summary, reports.MEMORY_PROFILE_SUMMARY_SQL),
+    "workload_config_grid": (reports.workload_config_grid, reports.WORKLOAD_CONFIG_GRID_SQL),
+    "device_utilization_windows": (telemetry.device_utilization_windows, telemetry.DEVICE_UTILIZATION_WINDOWS_SQL),
+    "backlog_greatest_windows": (telemetry.backlog_greatest_windows, telemetry.BACKLOG_GREATEST_WINDOWS_SQL),
+    "threshold_alarms": (telemetry.threshold_alarms, telemetry.THRESHOLD_ALARMS_SQL),
+    "endpoint_autoscale_alarms": (telemetry.endpoint_autoscale_alarms_batch, telemetry.ENDPOINT_AUTOSCALE_ALARMS_SQL),
+}
+
+WRITING = {
+    "benchmark_report": (reports.benchmark_report, reports.BENCHMARK_REPORT_SQL),
+    "combined_report": (reports.combined_report, reports.COMBINED_REPORT_SQL),
+    "report_csv_export": (reports.report_csv_export, reports.REPORT_CSV_EXPORT_SQL),
+    "device_telemetry_ingest": (telemetry.device_telemetry_ingest, telemetry.DEVICE_TELEMETRY_INGEST_SQL),
 }
 
 
@@ -50,3 +65,11 @@ def test_vector_ingest_matches_sql(spark, scratch_dir):
     again = prepare.vector_ingest(spark, tables, out_dir=f"{scratch_dir}/ingest")
     assert_matches_sql(again, tables, prepare.VECTOR_INGEST_SQL)
     assert again.count() == rows
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(WRITING))
+def test_writing_job_matches_sql(spark, scratch_dir, name, folder):
+    fn, sql = WRITING[name]
+    tables = data_dir(folder)
+    assert_matches_sql(fn(spark, tables, out_dir=f"{scratch_dir}/{name}"), tables, sql)
