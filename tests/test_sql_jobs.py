@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_matches_sql, data_dir
-from vecloom.plans import jobs, prepare, quality, reports, search, telemetry
+from vecloom.plans import index, jobs, prepare, quality, reports, search, telemetry
 
 CASES = {
     "exact_knn": (search.exact_knn, search.EXACT_KNN_SQL),
@@ -39,6 +39,7 @@ CASES = {
     "backlog_greatest_windows": (telemetry.backlog_greatest_windows, telemetry.BACKLOG_GREATEST_WINDOWS_SQL),
     "threshold_alarms": (telemetry.threshold_alarms, telemetry.THRESHOLD_ALARMS_SQL),
     "endpoint_autoscale_alarms": (telemetry.endpoint_autoscale_alarms_batch, telemetry.ENDPOINT_AUTOSCALE_ALARMS_SQL),
+    "knn_graph": (index.knn_graph, index.KNN_GRAPH_SQL),
 }
 
 WRITING = {
