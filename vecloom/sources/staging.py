@@ -35,7 +35,7 @@ def _decompress(batches):
             dfs, dst = _fs(r["dst"])
             dfs.create_dir(dst.rsplit("/", 1)[0], recursive=True)
             size = 0
-            with sfs.open_input_stream(src) as fin, dfs.open_output_stream(dst) as fout:
+            with sfs.open_input_stream(src, compression=None) as fin, dfs.open_output_stream(dst, compression=None) as fout:
                 dec = bz2.BZ2Decompressor()
                 while True:
                     chunk = fin.read(CHUNK)

@@ -193,7 +193,7 @@ def _write_parts(batches, out_dir, layout, part_of):
         path = f"{out_dir.rstrip('/')}/{key}/part-{pid:05d}.{ext}"
         fs, p = _fs(path)
         fs.create_dir(p.rsplit("/", 1)[0], recursive=True)
-        with fs.open_output_stream(p) as f:
+        with fs.open_output_stream(p, compression=None) as f:
             f.write(_encode_file(layout, mat))
         yield pa.RecordBatch.from_arrays(
             [pa.array([key]), pa.array([path]), pa.array([int(ids[0])]), pa.array([int(ids[-1])]),
@@ -297,7 +297,7 @@ def _write_truth(batches, out_dir, k):
             path = f"{out_dir.rstrip('/')}/{r['dataset']}.truth"
             fs, p = _fs(path)
             fs.create_dir(p.rsplit("/", 1)[0], recursive=True)
-            with fs.open_output_stream(p) as f:
+            with fs.open_output_stream(p, compression=None) as f:
                 f.write(encode_truth(ids, dist))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r["dataset"]]), pa.array([path]), pa.array([nq], pa.int64()), pa.array([k], pa.int32())],
