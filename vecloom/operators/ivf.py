@@ -25,6 +25,7 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark import StorageLevel
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -209,7 +210,8 @@ def lloyd(vectors: DataFrame, model: dict, iterations: int = DEFAULT_ITERATIONS)
     spark = vectors.sparkSession
     ship_package(spark)
     check_model_size(model)
-    rows = vectors.select("collection", "vector")
+    # every round rescans the training rows: keep them (memory, spilling to disk) for the loop
+    rows = vectors.select("collection", "vector").persist(StorageLevel.MEMORY_AND_DISK)
     info = {c: {"rounds": 0, "converged": False, "sse": float("nan")} for c in model}
     active = dict(model)
     for _round in range(iterations):
@@ -248,6 +250,7 @@ def lloyd(vectors: DataFrame, model: dict, iterations: int = DEFAULT_ITERATIONS)
             else:
                 still[coll] = (ds, cents)
         active = still
+    rows.unpersist()
     return model, info
 
 
