@@ -115,13 +115,27 @@ def header(path: str, layout: str | None = None, declared: tuple[int, int] | Non
     raise VectorFileError(f"unknown layout {layout}")
 
 
+def _range_values(r: dict) -> np.ndarray:
+    """The values of one row range, flat, as float32."""
+    layout = r["layout"]
+    if layout.startswith("h5py:"):  # chunked or filtered HDF5 arrays: h5py reads the rows
+        import h5py
+
+        from vecloom.session import local_path
+
+        _kind, _dtype, name = layout.split(":", 2)
+        with h5py.File(local_path(r["path"]), "r") as f:
+            return np.asarray(f[name][r["first"]:r["first"] + r["rows"]], dtype=np.float32).reshape(-1)
+    dtype = np.dtype(layout[len("hdf5:"):]) if layout.startswith("hdf5:") else np.dtype(DTYPE[layout])
+    start = r["offset"] + r["first"] * r["dim"] * dtype.itemsize
+    raw = read_bytes(r["path"], start, r["rows"] * r["dim"] * dtype.itemsize)
+    return np.frombuffer(raw, dtype=dtype).astype(np.float32)
+
+
 def _read_ranges(batches):
     for batch in batches:
         for r in batch.to_pylist():
-            width = WIDTH[r["layout"]]
-            start = r["offset"] + r["first"] * r["dim"] * width
-            raw = read_bytes(r["path"], start, r["rows"] * r["dim"] * width)
-            vals = np.frombuffer(raw, dtype=DTYPE[r["layout"]]).astype(np.float32)
+            vals = _range_values(r)
             ids = np.arange(r["first"], r["first"] + r["rows"], dtype=np.int64) + r["id_base"]
             vec = pa.FixedSizeListArray.from_arrays(pa.array(vals), r["dim"]).cast(pa.list_(pa.float32())) if r["dim"] else \
                 pa.array([[] for _ in range(r["rows"])], pa.list_(pa.float32()))
@@ -150,6 +164,12 @@ def scan_vectors(spark: SparkSession, files, layout: str | None = None, declared
         for first in range(0, n, per):
             ranges.append((dataset, path, first, min(per, n - first), d, offset, lay, id_base))
         base[dataset] = id_base + n
+    return scan_ranges(spark, ranges)
+
+
+def scan_ranges(spark: SparkSession, ranges: list[tuple]) -> DataFrame:
+    """Rows (dataset, id, vector) of row ranges (``RANGE_SCHEMA`` tuples), one task per range."""
+    ship_package(spark)
     frame = spark.createDataFrame(ranges, RANGE_SCHEMA)
     if ranges:
         frame = frame.repartition(len(ranges))
