@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vecloom.llm import langid, packing, pieces, pii, quality, shards
+from vecloom.llm import cover_tree, langid, packing, partenum, pieces, pii, quality, shards, suffixes
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,3 +62,20 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Every document's pieces with their places in sequences of at most 2048 tokens."""
     return packing.pack(packing.cut(_documents(spark, tables_dir), tokenizer=tokenizer).checkpoint())
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of the vectors with a cosine of 0.98 or more within each label."""
+    linked = cover_tree.link_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), 0.98)
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more."""
+    return partenum.link_groups(_documents(spark, tables_dir), width=4, percent=85)
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without strings of 100 bytes that occur earlier."""
+    cut = suffixes.remove_repeats(_documents(spark, tables_dir).select("doc_id", "text"))
+    return cut.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

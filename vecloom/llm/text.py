@@ -88,13 +88,12 @@ def lower(data: np.ndarray) -> np.ndarray:
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
-    """Position of the smallest value in each run of ``width`` values, the leftmost on ties."""
+    """Position of the smallest value in each run of ``width`` values; the leftmost if their upper bits agree."""
     n = len(values) - width + 1
     if n <= 0:
         return np.zeros(0, np.int64)
-    at, reach = np.arange(len(values)), 1
-    while reach * 2 <= width:  # winners over runs of 1, 2, 4, ... values
-        a, b = at[:-reach], at[reach:]
-        at, reach = np.where(values[b] < values[a], b, a), reach * 2
-    a, b = at[:n], at[width - reach: width - reach + n]
-    return np.where(values[b] < values[a], b, a)
+    low = np.uint64((1 << int(len(values)).bit_length()) - 1)
+    least, reach = (values & ~low) | np.arange(len(values), dtype=np.uint64), 1
+    while reach * 2 <= width:  # minima over runs of 1, 2, 4, ... values
+        least, reach = np.minimum(least[:-reach], least[reach:]), reach * 2
+    return (np.minimum(least[:n], least[width - reach: width - reach + n]) & low).astype(np.int64)
