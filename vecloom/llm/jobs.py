@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vecloom.llm import cover_tree, langid, packing, partenum, pieces, pii, quality, shards, suffixes
+from vecloom.llm import chains, cover_tree, langid, packing, partenum, pieces, pii, quality, shards, suffixes
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,3 +79,8 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document without strings of 100 bytes that occur earlier."""
     cut = suffixes.remove_repeats(_documents(spark, tables_dir).select("doc_id", "text"))
     return cut.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fuzzy_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that stand, at least four fifths alike, in an earlier document."""
+    return chains.shared_passages(_documents(spark, tables_dir))
