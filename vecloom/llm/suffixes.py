@@ -240,8 +240,11 @@ def _merged(runs: DataFrame) -> DataFrame:
     return runs.groupBy("part").applyInArrow(merge, "doc_id bigint, first int, last int")
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``kept`` (binary), ``n_removed`` and ``n_spans``: the text without bytes that occur earlier.
+def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
+    """``docs`` with ``kept``, ``n_removed`` and ``n_spans``: the text without bytes that occur earlier.
+
+    ``kept`` is binary; with ``as_text`` it is a string, without characters that lost
+    some of their bytes.
 
     A byte goes if a string of ``LENGTH`` bytes that covers it starts earlier too, in
     a document of smaller ``doc_id`` or before in the same text. Strings are judged on
@@ -284,11 +287,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                         gone = first
                     total += max(0, last - gone)
                     gone = max(gone, last)
-                kept.append(b"".join([*parts, data[gone:]]))
+                left = b"".join([*parts, data[gone:]])
+                kept.append(left.decode(errors="ignore") if as_text else left)
                 removed.append(total)
                 runs.append(count)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(kept, pa.string() if as_text else pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
                                              [*rest, "kept", "n_removed", "n_spans"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema.fields[:-1])
-    return map_arrow(joined, cut, f"{schema}, kept binary, n_removed bigint, n_spans bigint")
+    return map_arrow(joined, cut, f"{schema}, kept {'string' if as_text else 'binary'}, n_removed bigint, n_spans bigint")
