@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
 
@@ -29,3 +30,15 @@ def components(edges: DataFrame) -> DataFrame:
             break
         state = after
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def smallest_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest of ``n`` rows reachable from each over the links (a, b) of one task."""
+    group = np.arange(n)
+    while True:
+        before = group.copy()
+        np.minimum.at(group, a, before[b])
+        np.minimum.at(group, b, before[a])
+        group = group[group]
+        if (group == before).all():
+            return group

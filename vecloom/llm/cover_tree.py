@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from vecloom.llm.components import components
+from vecloom.llm.components import components, smallest_reachable
 from vecloom.llm.workers import map_arrow
 from vecloom.session import ship_package, work_dir
 
@@ -195,12 +195,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
                 j = j + base
                 all_ids, weight = (ids[0], copies[0]) if same else (np.concatenate(ids), np.concatenate(copies))
                 count = np.bincount(i, weight[j], len(all_ids)) + np.bincount(j, weight[i], len(all_ids))
-                group, before = np.arange(len(all_ids)), None
-                while before is None or (group != before).any():  # smallest row reachable within the two cells
-                    before = group.copy()
-                    np.minimum.at(group, i, before[j])
-                    np.minimum.at(group, j, before[i])
-                    group = group[group]
+                group = smallest_reachable(len(all_ids), i, j)
                 hit = np.flatnonzero(count)
                 yield pa.RecordBatch.from_arrays([pa.array(all_ids[hit]), pa.array(all_ids[group[hit]]), pa.array(count[hit].astype(np.int64))], ["a", "b", "links"])
 

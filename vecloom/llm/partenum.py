@@ -20,10 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from vecloom.llm import text as T
-from vecloom.llm.components import components
+from vecloom.llm.components import components, smallest_reachable
 from vecloom.llm.workers import map_arrow
-from vecloom.session import work_dir
+from vecloom.session import ship_package, work_dir
 
+PAIRED = 16
+BLOCK = 400
 CUTS = 8  # under the last cut, signatures of empty cells are kept
 
 
@@ -143,6 +145,51 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return map_arrow(joined, run, "a bigint, b bigint")
 
 
+def _similar_in_blocks(member: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all similar sets among those with large signatures in common.
+
+    Sets tied by large signatures form a family, which is cut into blocks. A task
+    compares two blocks by one matrix product and returns a star for each group of
+    linked sets, so pairs are never rows.
+    """
+    ship_package(member.sparkSession)
+    stars = member.join(member.groupBy("sig").agg(F.min("node").alias("least")), "sig").select(F.col("node").alias("a"), F.col("least").alias("b"))
+    tied = components(stars)
+    family = tied.unionByName(tied.select(F.col("component").alias("node"), "component").distinct())
+    blocks = family.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = (family.join(blocks, "component").select("node", "component", own.alias("own"), other.alias("other"))
+             .select("node", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("task")))
+
+    def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        nodes = table.column("node").to_numpy()
+        found = [np.frombuffer(e.as_buffer(), np.uint64) for e in table.column("elements")]
+        sizes = np.array([len(f) for f in found])
+        common = common_elements(found)
+        i, j = np.nonzero(np.triu(100 * common >= percent * (sizes[:, None] + sizes[None, :] - common), 1))
+        group = smallest_reachable(len(nodes), i, j)
+        hit = np.flatnonzero(group != np.arange(len(nodes)))
+        return pa.table({"a": nodes[group[hit]], "b": nodes[hit]})
+
+    return dealt.join(sets, "node").select("task", "node", "elements").groupBy("task").applyInArrow(compare, "a bigint, b bigint")
+
+
+def common_elements(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """How many elements each two of the sets share."""
+    elements, column = np.unique(np.concatenate(sets), return_inverse=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    total = np.zeros((len(sets), len(sets)), np.int64)
+    for low in range(0, len(elements), columns):
+        a, b = np.searchsorted(column, (low, low + columns))
+        has = np.zeros((len(sets), columns), np.float32)
+        has[row[a:b], column[a:b] - low] = 1
+        total += (has @ has.T).astype(np.int64)
+    return total
+
+
 def link_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id): texts linked by Jaccard similarity of at least ``percent`` / 100.
 
@@ -152,7 +199,8 @@ def link_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     their set. Rows with a null id are grouped like others.
 
     Members of a signature are compared with the next and with the first of it.
-    Where that leaves members in different groups, all pairs across them are compared.
+    Where that leaves members in different groups, all pairs across them are compared:
+    as rows for signatures of up to ``PAIRED`` members, in blocks for larger ones.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "partenum")
@@ -177,12 +225,13 @@ def link_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
 
     links = _similar(near, sets, percent).checkpoint()
     groups = components(links)
-    member = shared.where("least != most").join(groups, "node", "left").select("sig", "node", F.coalesce("component", "node").alias("group"))
-    parted = member.groupBy("sig").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("sig")
-    open_members = member.join(parted, "sig")
-    left, right = (open_members.select("sig", F.col("node").alias(n), F.col("group").alias(f"{n}_group")) for n in "ab")
+    member = shared.join(groups, "node", "left").select("sig", "node", F.coalesce("component", "node").alias("group"))
+    parted = member.groupBy("sig").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size")).where("low != high").select("sig", "size")
+    folded = member.join(parted, "sig").checkpoint()
+    few = folded.where(F.col("size") <= PAIRED)
+    left, right = (few.select("sig", F.col("node").alias(n), F.col("group").alias(f"{n}_group")) for n in "ab")
     across = left.join(right, "sig").where("a < b AND a_group != b_group").select("a", "b").distinct().join(near, ["a", "b"], "left_anti")
-    more = _similar(across, sets, percent).checkpoint()
+    more = _similar(across, sets, percent).unionByName(_similar_in_blocks(folded.where(F.col("size") > PAIRED), sets, percent)).checkpoint()
     if not more.isEmpty():
         groups = components(links.unionByName(more))
     near.unpersist()
