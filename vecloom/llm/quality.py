@@ -83,7 +83,8 @@ def order_rules(docs: DataFrame, rules: list[Rule], sample_rows: int = 1000, mea
 
     The sample only decides the order of evaluation, not which rows are kept.
     """
-    sample = docs.limit(sample_rows).persist()
+    # Collected, as a cached limit would read that many rows of every partition.
+    sample = docs.sparkSession.createDataFrame(docs.limit(sample_rows).collect(), docs.schema).persist()
     try:
         sample.count()
         gain = {}
