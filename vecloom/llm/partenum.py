@@ -3,14 +3,15 @@
 Two sets with Jaccard similarity of at least t differ in few elements for their
 size. Sets are put in size bands such that similar sets lie in one band or in two
 neighbouring ones. For a pair of bands with at most k differing elements the
-element domain is cut into k // 2 + 1 parts of three cells each. Some part then has
-at most one differing element, so two of its three cells agree, and the hash of
-those two cells is a signature that both sets share. Candidates that share a
-signature are compared as whole sets.
-
-A signature of two empty cells says nothing and would join many sets. A set with
-such cells leaves those signatures out and adds signatures under another cut of the
-domain; a partner with the same empty cells does the same.
+element domain is cut into k // 2 + 1 parts of three cells each, and some more. At
+least one part, and one for each more, then has at most one differing element, so two
+of its three cells agree, and the hash of those two cells is a signature that both
+sets share. Candidates that share a signature are compared as whole sets.
+
+A signature of two empty cells says nothing and would join many sets, so it is left
+out. While a set has such cells in no more parts than were added, another part still
+meets each partner. A set with more of them adds signatures under another cut of the
+domain, and so does a partner that is like it in this.
 """
 
 from __future__ import annotations
@@ -66,7 +67,11 @@ def signatures(elements: np.ndarray, percent: int, edges: list[int]) -> np.ndarr
     out = []
     for low in (band - 1, band) if band else (band,):
         differing = (100 - percent) * (edges[low + 1] - 1) // percent
-        cells = 3 * (differing // 2 + 1)
+        if not differing:
+            out.append(T.mix(T.mix(elements).sum(keepdims=True, dtype=np.uint64) + np.uint64(low + 1)))
+            continue
+        more = differing // 16 + 1
+        cells = 3 * (differing // 2 + 1 + more)
         for cut in range(CUTS):
             values = np.sort(T.mix(elements + np.uint64(cut * 0x9E3779B9 + 1)))
             # The upper half of a hash picks the cell, so sorted values come cell by cell.
@@ -76,10 +81,9 @@ def signatures(elements: np.ndarray, percent: int, edges: list[int]) -> np.ndarr
             rest, full = cell.sum(axis=1, keepdims=True, dtype=np.uint64) - cell, count.sum(axis=1, keepdims=True) > count
             place = np.arange(cells, dtype=np.uint64).reshape(-1, 3) + np.uint64((low * CUTS + cut) << 32)
             found = T.mix(rest + T.mix(place))
-            if full.all() or cut == CUTS - 1:
-                out.append(found.ravel())
+            out.append(found[full] if cut < CUTS - 1 else found.ravel())
+            if (~full).any(axis=1).sum() <= more:
                 break
-            out.append(found[full])
     return np.concatenate(out)
 
 
