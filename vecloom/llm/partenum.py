@@ -26,7 +26,7 @@ from vecloom.llm.workers import map_arrow
 from vecloom.session import ship_package, work_dir
 
 PAIRED = 16
-BLOCK = 400
+BLOCK = 1000
 CUTS = 8  # under the last cut, signatures of empty cells are kept
 
 
@@ -181,16 +181,18 @@ def _similar_in_blocks(member: DataFrame, sets: DataFrame, percent: int) -> Data
 
 def common_elements(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
     """How many elements each two of the sets share."""
-    elements, column = np.unique(np.concatenate(sets), return_inverse=True)
-    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    elements, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times[column] > 1
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[shared]
+    column = (np.cumsum(times > 1) - 1)[column[shared]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    total = np.zeros((len(sets), len(sets)), np.int64)
-    for low in range(0, len(elements), columns):
+    total = np.zeros((len(sets), len(sets)), np.int32)
+    for low in range(0, int((times > 1).sum()), columns):
         a, b = np.searchsorted(column, (low, low + columns))
         has = np.zeros((len(sets), columns), np.float32)
         has[row[a:b], column[a:b] - low] = 1
-        total += (has @ has.T).astype(np.int64)
+        total += (has @ has.T).astype(np.int32)
     return total
 
 
