@@ -80,6 +80,14 @@ def nearest(x: np.ndarray, c: np.ndarray, inner: bool = False) -> tuple[np.ndarr
         rows = np.arange(xd.shape[0])
         idx[s:s + step] = cand[rows, order]
         best[s:s + step] = exact[rows, order]
+        # Where more centroids than candidates are level, all of them are compared.
+        slack = 1e-9 * (1.0 + np.einsum("ij,ij->i", xd, xd) + float(csq.max()))
+        near = approx <= (approx.min(axis=1) + slack)[:, None]
+        for r in np.flatnonzero(near.sum(axis=1) > take):
+            level = np.flatnonzero(near[r])
+            away = cd[level] @ xd[r] if inner else ((cd[level] - xd[r]) ** 2).sum(axis=1)
+            first = int((-away if inner else away).argmin())
+            idx[s + r], best[s + r] = level[first], away[first]
     return idx, best
 
 

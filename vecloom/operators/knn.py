@@ -35,7 +35,7 @@ CANDIDATE_SCHEMA = "query_id long, vector_id long, score double, sort_key double
 HITS_COLUMNS = ["query_id", "rank", "vector_id", "score"]
 
 QUERY_CHUNK = 256
-RESCORE_MARGIN = 8
+RESCORE_VALUES = 1 << 24
 DEFAULT_BROADCAST_BYTES = 256 << 20
 DEFAULT_QUERY_BLOCK = 2048
 DEFAULT_BASE_BLOCK = 16384
@@ -89,34 +89,17 @@ def block_topk(
         if exclude_self:
             approx = np.where(qid[:, None] == bids[None, :], np.inf, approx)
         kmax = int(kq.max())
-        take = min(kmax + RESCORE_MARGIN, nb)
-        if take < nb:
-            idx = np.argpartition(approx, take - 1, axis=1)[:, :take]
-        else:
-            idx = np.broadcast_to(np.arange(nb), (qd.shape[0], nb))
-        cand = bd[idx]
-        if inner:
-            exact = np.einsum("qtd,qd->qt", cand, qd)
-            key = -exact
-        else:
-            diff = cand - qd[:, None, :]
-            exact = np.einsum("qtd,qtd->qt", diff, diff)
-            key = exact.copy()
-        cid = bids[idx]
-        if exclude_self:
-            key = np.where(cid == qid[:, None], np.inf, key)
-        order = np.lexsort((cid, key), axis=1)
-        cid = np.take_along_axis(cid, order, axis=1)
-        key = np.take_along_axis(key, order, axis=1)
-        exact = np.take_along_axis(exact, order, axis=1)
-        limit = np.minimum(kq, take)
-        keep = np.arange(take)[None, :] < limit[:, None]
-        keep &= np.isfinite(key)
-        rows = np.broadcast_to(qid[:, None], cid.shape)
-        out_q.append(rows[keep])
-        out_b.append(cid[keep])
-        out_s.append(exact[keep])
-        out_k.append(key[keep])
+        # All candidates level with the k-th best are rescored, so that ties go by id.
+        kth = np.partition(approx, min(kmax, nb) - 1, axis=1)[:, min(kmax, nb) - 1]
+        slack = 1e-9 * (1.0 + np.einsum("ij,ij->i", qd, qd) + float(bsq.max()))
+        level = int((approx <= (kth + slack)[:, None]).sum(axis=1).max())
+        take = min(max(kmax, level), nb)
+        step = max(1, RESCORE_VALUES // (take * bd.shape[1]))
+        for low in range(0, len(qid), step):
+            part = slice(low, low + step)
+            out = _rescore(qd[part], qid[part], kq[part], approx[part], bd, bids, take, inner, exclude_self)
+            for column, values in zip((out_q, out_b, out_s, out_k), out):
+                column.append(values)
     return (
         np.concatenate(out_q).astype(np.int64),
         np.concatenate(out_b).astype(np.int64),
@@ -125,6 +108,35 @@ def block_topk(
     )
 
 
+def _rescore(qd, qid, kq, approx, bd, bids, take, inner, exclude_self):
+    """The best of each query among its ``take`` nearest by approximate key, by exact key and then id."""
+    nb = len(bids)
+    if take < nb:
+        idx = np.argpartition(approx, take - 1, axis=1)[:, :take]
+    else:
+        idx = np.broadcast_to(np.arange(nb), (qd.shape[0], nb))
+    cand = bd[idx]
+    if inner:
+        exact = np.einsum("qtd,qd->qt", cand, qd)
+        key = -exact
+    else:
+        diff = cand - qd[:, None, :]
+        exact = np.einsum("qtd,qtd->qt", diff, diff)
+        key = exact.copy()
+    cid = bids[idx]
+    if exclude_self:
+        key = np.where(cid == qid[:, None], np.inf, key)
+    order = np.lexsort((cid, key), axis=1)
+    cid = np.take_along_axis(cid, order, axis=1)
+    key = np.take_along_axis(key, order, axis=1)
+    exact = np.take_along_axis(exact, order, axis=1)
+    limit = np.minimum(kq, take)
+    keep = np.arange(take)[None, :] < limit[:, None]
+    keep &= np.isfinite(key)
+    rows = np.broadcast_to(qid[:, None], cid.shape)
+    return rows[keep], cid[keep], exact[keep], key[keep]
+
+
 def _empty_candidates():
     e = np.zeros(0, dtype=np.int64)
     return e, e, np.zeros(0), np.zeros(0)
