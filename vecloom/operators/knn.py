@@ -22,8 +22,6 @@ equal those of :func:`vecloom.functions.vectors.l2_squared`.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -322,14 +320,6 @@ def exact_knn(
     return merge_topk(cand, kmax, queries.select("query_id", "k"))
 
 
-def top_k(scored: DataFrame, k: int, group: str = "query_id", score: str = "score", metric: str = "l2",
-          id_col: str = "vector_id") -> DataFrame:
-    """Best ``k`` rows per group by score (L2 ascending, inner product descending), ties by id."""
-    order = F.col(score).desc() if metric == "innerproduct" else F.col(score).asc()
-    w = Window.partitionBy(group).orderBy(order, F.col(id_col).asc())
-    return scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.lit(k))
-
-
 def neighbor_lists(hits: DataFrame, queries: DataFrame) -> DataFrame:
     """Dense truth rows: ids in rank order padded with -1 to k, scores padded with NaN.
 
@@ -348,7 +338,3 @@ def neighbor_lists(hits: DataFrame, queries: DataFrame) -> DataFrame:
         F.concat(ids, F.array_repeat(F.lit(-1).cast("long"), pad)).alias("neighbors"),
         F.concat(scores, F.array_repeat(F.lit(float("nan")).cast("double"), pad)).alias("scores"),
     )
-
-
-def ceil_div(a: int, b: int) -> int:
-    return int(math.ceil(a / b))
