@@ -37,6 +37,8 @@ from vecloom.session import ship_package
 DEFAULT_ITERATIONS = 20
 DEFAULT_PROBES = 20
 MAX_MODEL_BYTES = 512 << 20
+#: Training rows of a collection up to this size are trained in one task.
+TASK_BYTES = 8 << 20
 TOLERANCE = 1e-7
 PARTIAL_SCHEMA = "collection string, subspace int, code int, n long, sums array<double>, sse double"
 ASSIGN_SCHEMA = "vector_id long, collection string, list_id int, distance double, residual array<float>"
@@ -145,6 +147,36 @@ def _train_kernel(batches, model_bc):
         )
 
 
+def _moved(old: list, new: list) -> bool:
+    """Whether a centroid moved by more than rounding."""
+    shift = max(float(np.abs(a.astype(np.float64) - b).max()) if a.size else 0.0 for a, b in zip(new, old))
+    scale = max(float(np.abs(b).max()) if b.size else 0.0 for b in old) or 1.0
+    return shift > TOLERANCE * scale
+
+
+def _lloyd_in_task(model_bc, iterations: int):
+    """All Lloyd steps of one collection, whose rows fit a task."""
+    def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        width, cents = model_bc.value[key[0].as_py()]
+        x = pad_to(as_matrix(table["vector"], table.num_rows).astype(np.float64), width * len(cents))
+        rounds, moving, sse = 0, True, 0.0
+        while moving and rounds < iterations:
+            old, cents, sse = cents, [c.copy() for c in cents], 0.0
+            for s, c in enumerate(cents):
+                part = x[:, s * width:(s + 1) * width]
+                idx, dist = nearest(part, old[s])
+                count = np.bincount(idx, minlength=len(c))
+                sums = np.stack([np.bincount(idx, weights=part[:, j], minlength=len(c)) for j in range(width)], axis=1)
+                used = count > 0
+                c[used] = (sums[used] / count[used, None]).astype(np.float32)
+                sse += float(dist.sum())
+            rounds, moving = rounds + 1, _moved(old, cents)
+        return pa.table({"collection": [key[0].as_py()], "rounds": pa.array([rounds], pa.int32()), "converged": [not moving], "sse": [sse],
+                         "cents": pa.array([[c.astype(np.float32).tobytes() for c in cents]], pa.list_(pa.binary()))})
+
+    return run
+
+
 # ---------------------------------------------------------------- training
 
 
@@ -213,7 +245,8 @@ def lloyd(vectors: DataFrame, model: dict, iterations: int = DEFAULT_ITERATIONS)
     ``vectors``: collection, vector (rows of one collection share a length).
     ``model``: collection -> (subspace width, [centroids per subspace, float32]).
     Returns the trained model and per-collection info (rounds, converged, sse).
-    A centroid that receives no vector keeps its place.
+    A centroid that receives no vector keeps its place. Collections of up to
+    ``TASK_BYTES`` take all their steps in one task; larger ones take one job per step.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -221,7 +254,17 @@ def lloyd(vectors: DataFrame, model: dict, iterations: int = DEFAULT_ITERATIONS)
     # every round rescans the training rows: keep them (memory, spilling to disk) for the loop
     rows = vectors.select("collection", "vector").persist(StorageLevel.MEMORY_AND_DISK)
     info = {c: {"rounds": 0, "converged": False, "sse": float("nan")} for c in model}
-    active = dict(model)
+    sizes = rows.groupBy("collection").agg(F.sum(4 * F.size("vector")).alias("bytes")).collect()
+    small = {r["collection"]: model[r["collection"]] for r in sizes if r["collection"] in model and r["bytes"] <= TASK_BYTES}
+    if small and iterations:
+        bc = spark.sparkContext.broadcast(small)
+        trained = rows.where(F.col("collection").isin(*small)).groupBy("collection").applyInArrow(
+            _lloyd_in_task(bc, iterations), "collection string, rounds int, converged boolean, sse double, cents array<binary>")
+        for r in trained.collect():
+            width = small[r["collection"]][0]
+            model[r["collection"]] = (width, [np.frombuffer(c, np.float32).reshape(-1, width) for c in r["cents"]])
+            info[r["collection"]] = {"rounds": r["rounds"], "converged": r["converged"], "sse": r["sse"]}
+    active = {c: m for c, m in model.items() if c not in small}
     for _round in range(iterations):
         if not active:
             break
@@ -248,15 +291,13 @@ def lloyd(vectors: DataFrame, model: dict, iterations: int = DEFAULT_ITERATIONS)
         still = {}
         for coll, (ds, cents) in new.items():
             old = active[coll][1]
-            shift = max(float(np.abs(a.astype(np.float64) - b).max()) if a.size else 0.0 for a, b in zip(cents, old))
-            scale = max(float(np.abs(b).max()) if b.size else 0.0 for b in old) or 1.0
             info[coll]["rounds"] += 1
             info[coll]["sse"] = sse.get(coll, 0.0)
             model[coll] = (ds, cents)
-            if shift <= TOLERANCE * scale:
-                info[coll]["converged"] = True
-            else:
+            if _moved(old, cents):
                 still[coll] = (ds, cents)
+            else:
+                info[coll]["converged"] = True
         active = still
     rows.unpersist()
     return model, info
