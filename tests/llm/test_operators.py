@@ -103,6 +103,30 @@ def test_fuzzy_passages_are_found(spark):
     assert {(r.start, r.end, r.source_start) for r in found if r.doc_id == 2} == {(50, 120, 30)}
 
 
+def test_passages_are_found_whose_parts_stand_in_other_texts(spark):
+    word = lambda n: [f"w{x}" for x in random.integers(0, 10**6, n)]
+    rows, copies = [], {}
+    for i in range(0, 200, 5):
+        copy = word(50 + i % 4 * 5)
+        third = len(copy) // 3
+        parts = [copy[:third + 3], copy[third - 3: 2 * third + 3], copy[2 * third - 3:]]
+        rows += [(i + j, " ".join(word(20) + part + word(20)), None) for j, part in enumerate(parts)]
+        rows += [(i + 3, " ".join(word(30) + copy + word(30)), None), (i + 4, " ".join(word(40) + copy + word(9)), None)]
+        copies[i + 4] = i + 3
+    found = chains.shared_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: r.source_id for r in found} == copies
+
+
+def test_passages_grow_over_changed_words_and_end_at_wide_gaps():
+    a, b = np.arange(300), np.arange(300) + 1000
+    b[100:160] = a[100:160]
+    b[[110, 150]] = 0
+    assert chains.align(a, b, [120], [120], [20]) == (100, 160, 100, 160, 58)
+    b[200:260] = a[200:260]
+    found = list(chains.passages(a, b, [120, 200], [120, 200], [20, 60], 50, 80))
+    assert [f[:2] for f in found] == [(100, 160), (200, 260)]
+
+
 def test_vector_links_match_all_pairs(spark):
     base = random.normal(size=(40, 8))
     rows = np.concatenate((base, base[:20] + random.normal(size=(20, 8)) * 0.05, base[:3]))

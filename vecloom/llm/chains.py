@@ -1,8 +1,10 @@
 """Fuzzy passages that texts share, found by chaining common word seeds.
 
 Seeds are runs of five words; of each ten successive ones the smallest hash is
-taken. Every seed joins a text with the first text that has it, so a passage in
-many texts gives one pair per text. The matches of a pair that run on without a
+taken. Every seed joins a text with the first text that has it, and with the first
+ones that go on alike for more and more words, up to nearly a whole passage. So a
+passage is found in its source even if each part of it stands in another text too,
+and one in many texts gives a few pairs per text. The matches of a pair that run on without a
 shift form segments. Segments are chained in the order of both texts by dynamic
 programming with a cost for the words between them; a Fenwick tree over positions
 of the earlier text finds the best predecessor. Chains are aligned word by word.
@@ -30,7 +32,20 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return T.mix(T.Hashes(data).of(starts, ends)), first
 
 
-def _seeds(docs: DataFrame) -> DataFrame:
+def _reaches(least_words: int) -> list[int]:
+    """Rising numbers of words from a seed on that are compared as a whole.
+
+    A copy of ``least_words`` words has a seed among its first ``SPACING`` places, so
+    the last number of words from there on still lies in the copy.
+    """
+    last = max(SEED_WORDS, least_words - SPACING + 1)
+    return [SEED_WORDS, *(n for n in (2 * SEED_WORDS, 4 * SEED_WORDS) if n < last), *([last] if last > SEED_WORDS else [])]
+
+
+def _seeds(docs: DataFrame, reaches: list[int]) -> DataFrame:
+    """Seeds with their places, the words left in the text from there on, and a hash of each longer reach."""
+    names = [f"next{n}" for n in reaches[1:]]
+
     def run(batches):
         for batch in batches:
             ids = batch.column(0).to_numpy()
@@ -49,19 +64,48 @@ def _seeds(docs: DataFrame) -> DataFrame:
                 at = np.unique(T.window_minima(padded, SPACING))
                 at = at[at < len(seeds)]
                 at = at[seeds[at] != np.uint64(0xFFFFFFFFFFFFFFFF)]
-                yield pa.RecordBatch.from_arrays([pa.array(seeds[at].view(np.int64)), pa.array(ids[row + text[at]]), pa.array((at - first[text[at]]).astype(np.int32))], ["seed", "doc_id", "at"])
+                left = first[text[at] + 1] - at
+                reached, onward = np.zeros(len(at), np.uint64), []
+                for i, odd in enumerate(T.powers(T.BASE, reaches[-1] + 1)[1:]):
+                    # Places after the end of a text count as nothing.
+                    reached += np.where(i < left, words[np.minimum(at + i, len(words) - 1)], np.uint64(0)) * odd
+                    if i + 1 in reaches[1:]:
+                        onward.append(pa.array((T.mix(reached) >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+                yield pa.RecordBatch.from_arrays([pa.array(seeds[at].view(np.int64)), pa.array(ids[row + text[at]]), pa.array((at - first[text[at]]).astype(np.int32)),
+                                                  pa.array(np.minimum(left, reaches[-1]).astype(np.int32)), *onward], ["seed", "doc_id", "at", "left", *names])
+
+    return map_arrow(docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text"), run, ", ".join(["seed bigint, doc_id bigint, at int, left int", *(f"{n} int" for n in names)]))
+
 
-    return map_arrow(docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text"), run, "seed bigint, doc_id bigint, at int")
+def _matches(seeds: DataFrame, reaches: list[int]) -> DataFrame:
+    """(doc_id, source_id, at, source_at, size): each seed with the first text that has it, and the first for each longer reach."""
+    keys = ["seed", *(f"next{n}" for n in reaches[1:])]
+    # One sort by all keys serves every window.
+    met = seeds.repartition("seed")
+    for i in range(len(keys), 0, -1):
+        met = met.withColumn(f"first{i}", F.min(F.struct("doc_id", "at")).over(Window.partitionBy(*keys[:i])))
+    found = []
+    for i, n in enumerate(reaches, 1):
+        here = F.col(f"first{i}")
+        new = here["doc_id"] != F.col("doc_id")
+        if i < len(reaches):
+            new &= here != F.col(f"first{i + 1}")
+        found.append(F.when(new, F.struct(here["doc_id"].alias("source_id"), F.col("at"), here["at"].alias("source_at"), F.least("left", F.lit(n)).alias("size"))))
+    return met.select("doc_id", F.explode(F.array_compact(F.array(*found))).alias("m")).select("doc_id", "m.*")
 
 
-def segments(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def segments(x: np.ndarray, y: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts in both texts and length of runs of matches without a shift and at most a window apart."""
     order = np.lexsort((x, y - x))
-    x, y = x[order], y[order]
+    x, y, size = x[order], y[order], size[order]
+    # Ends so far on the same diagonal: a long match can reach over later ones.
+    shift = np.concatenate(([0], np.cumsum(np.diff(y - x) != 0)))
+    far = int((x + size).max()) + 1
+    ends = np.maximum.accumulate(x + size + shift * far) - shift * far
     new = np.ones(len(x) + 1, bool)
-    new[1:-1] = (np.diff(y - x) != 0) | (np.diff(x) > SPACING + SEED_WORDS)
+    new[1:-1] = (np.diff(shift) != 0) | (x[1:] - ends[:-1] > SPACING)
     edge = np.flatnonzero(new)
-    return x[edge[:-1]], y[edge[:-1]], x[edge[1:] - 1] + SEED_WORDS - x[edge[:-1]]
+    return x[edge[:-1]], y[edge[:-1]], ends[edge[1:] - 1] - x[edge[:-1]]
 
 
 def chain(x: np.ndarray, y: np.ndarray, size: np.ndarray) -> list[list[int]]:
@@ -120,20 +164,48 @@ def agreeing(a: np.ndarray, b: np.ndarray) -> int:
     return int(row[-1])
 
 
-def align(a: np.ndarray, b: np.ndarray, x: list[int], y: list[int], size: list[int]) -> tuple[int, int, int, int, int]:
-    """Extent in both texts and number of agreeing words of a chain, after it has grown at both ends."""
+def growth(same: np.ndarray, percent: int) -> tuple[int, int]:
+    """Words by which an end grows, over changed ones while ``percent`` agree, and how many of them agree."""
+    agree = np.cumsum(same)
+    good = np.flatnonzero(same & (100 * agree >= percent * np.arange(1, len(same) + 1)))
+    return (int(good[-1]) + 1, int(agree[good[-1]])) if len(good) else (0, 0)
+
+
+def align(a: np.ndarray, b: np.ndarray, x: list[int], y: list[int], size: list[int], least_words: int = 50, percent: int = 80) -> tuple[int, int, int, int, int]:
+    """Extent in both texts and number of agreeing words of a chain, after it has grown at both ends.
+
+    A chain that is too short, but has enough agreeing words for a passage of
+    ``least_words``, takes the words next to it.
+    """
     start, source = x[0], y[0]
-    back = a[:start][::-1][:source] == b[:source][::-1][:start]
-    grown = int(back.argmin()) if not back.all() else len(back)
-    start, source, agree = start - grown, source - grown, grown
+    back = min(start, source)
+    grown, agree = growth(a[start - back: start][::-1] == b[source - back: source][::-1], percent)
+    start, source = start - grown, source - grown
     at, source_at = x[0], y[0]
     for i, j, n in zip(x, y, size):
         agree += agreeing(a[at:i], b[source_at:j]) + int((a[i: i + n] == b[j: j + n]).sum())
         at, source_at = i + n, j + n
     rest = min(len(a) - at, len(b) - source_at)
-    on = a[at: at + rest] == b[source_at: source_at + rest]
-    grown = int(on.argmin()) if not on.all() else rest
-    return start, at + grown, source, source_at + grown, agree + grown
+    grown, more = growth(a[at: at + rest] == b[source_at: source_at + rest], percent)
+    end, source_end, agree = at + grown, source_at + grown, agree + more
+    missing = least_words - (end - start)
+    if 0 < missing <= len(a) - (end - start) and 100 * agree >= percent * least_words:
+        after = min(missing, len(a) - end)
+        start, end = start - (missing - after), end + after
+        source, source_end = max(0, source - (missing - after)), min(len(b), source_end + after)
+    return start, end, source, source_end, agree
+
+
+def passages(a: np.ndarray, b: np.ndarray, x: list[int], y: list[int], size: list[int], least_words: int, percent: int):
+    """Aligned passages of a chain that are long and alike enough; one that is not is tried again in two parts, cut at its widest gap."""
+    found = align(a, b, x, y, size, least_words, percent)
+    start, end, source, source_end, agree = found
+    if end - start >= least_words and 100 * agree >= percent * max(end - start, source_end - source):
+        yield found
+    elif len(x) > 1:
+        cut = 1 + max(range(len(x) - 1), key=lambda i: max(x[i + 1] - x[i] - size[i], y[i + 1] - y[i] - size[i]))
+        yield from passages(a, b, x[:cut], y[:cut], size[:cut], least_words, percent)
+        yield from passages(a, b, x[cut:], y[cut:], size[cut:], least_words, percent)
 
 
 def shared_passages(docs: DataFrame, least_words: int = 50, percent: int = 80) -> DataFrame:
@@ -142,22 +214,22 @@ def shared_passages(docs: DataFrame, least_words: int = 50, percent: int = 80) -
     Returns (doc_id, start, end, source_id, source_start, source_end, similarity):
     word positions in both texts, of which ``source_id`` is the smaller id, and agreeing
     words over the longer extent, at least ``percent`` / 100. A text can share passages
-    with several others, each the first that has some seed of it. Null texts, texts
+    with several others, each the first that has some part of it. With the default
+    settings, an exact copy of ``least_words`` words is always found in some earlier text. Null texts, texts
     without an id and texts under five words share nothing; rows that repeat an id
     are compared each.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "chains")
-    first = Window.partitionBy("seed").orderBy("doc_id", "at")
-    met = _seeds(docs).select("doc_id", "at", F.first("doc_id").over(first).alias("source_id"), F.first("at").over(first).alias("source_at")).where("doc_id != source_id")
-    matches = met.groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("at", "source_at")).alias("matches")).where("size(matches) > 1")
+    reaches = _reaches(least_words)
+    matches = _matches(_seeds(docs, reaches), reaches).groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("at", "source_at", "size")).alias("matches"))
+    matches = matches.where(f"size(matches) > 1 OR matches[0].size > {SEED_WORDS}")
 
     def link(batches):
         for batch in batches:
             kept, found = [], []
             for i, m in enumerate(batch.column(2)):
-                x, y = (m.values.field(f).to_numpy().astype(np.int64) for f in ("at", "source_at"))
-                x, y, size = segments(x, y)
+                x, y, size = segments(*(m.values.field(f).to_numpy().astype(np.int64) for f in ("at", "source_at", "size")))
                 for path in chain(x, y, size):
                     # A passage of this length has matches over a good part of it.
                     if x[path[-1]] + size[path[-1]] - x[path[0]] + 4 * SPACING >= least_words:
@@ -190,10 +262,8 @@ def shared_passages(docs: DataFrame, least_words: int = 50, percent: int = 80) -
             for doc, source, chains, a, b in zip(*(c.to_pylist() for c in batch.columns)):
                 a, b = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
                 for c in chains:
-                    start, end, source_start, source_end, agree = align(a, b, c["x"], c["y"], c["size"])
-                    longest = max(end - start, source_end - source_start)
-                    if end - start >= least_words and 100 * agree >= percent * longest:
-                        out.append((doc, start, end, source, source_start, source_end, agree / longest))
+                    for start, end, source_start, source_end, agree in passages(a, b, c["x"], c["y"], c["size"], least_words, percent):
+                        out.append((doc, start, end, source, source_start, source_end, agree / max(end - start, source_end - source_start)))
             names = ["doc_id", "start", "end", "source_id", "source_start", "source_end", "similarity"]
             kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [[]] * 7, kinds)], names)
