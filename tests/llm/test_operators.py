@@ -169,6 +169,14 @@ def test_disguised_identifiers_keep_their_place():
         assert [text[s:e] for _, s, e, _ in pii.spans(text)] == ([found] if found else [])
 
 
+def test_partly_disguised_identifiers_are_masked_whole(spark):
+    # Addresses made up for the test; some letters are Cyrillic.
+    hidden = ["john dot smith@example.com", "m\u0430ria@example.com", "anna@mail.ex\u0430mple.com"]
+    rows = spark.createDataFrame([(i, f"ask {t} or a@b.org today", None) for i, t in enumerate(hidden)], DOCS)
+    assert {r.text for r in pii.redact(rows).collect()} == {"ask [email] or [email] today"}
+    assert [s for s in pii.spans(hidden[0]) if s[3]] == [("email", 9, 26, True)]
+
+
 def test_language_of_unseen_texts(spark):
     letters = {"aa": list("abcde"), "bb": list("eafgh")}
     make = lambda lang: " ".join("".join(random.choice(letters[lang], 5)) for _ in range(30))

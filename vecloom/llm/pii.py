@@ -4,8 +4,8 @@ Plain identifiers are found as written. Then small transducers rewrite disguises
 look-alike letters and digits become ASCII, runs of spelled digits become digits,
 and spelled or bracketed "at" and "dot" become signs. Each rewritten character
 keeps the source characters it came from, so an identifier found in the rewritten
-text is reported where it stands in the source. Such a span is added only if it
-overlaps no span found before; plain spans always stay.
+text is reported where it stands in the source. Such a span is added unless a plain
+one of its kind covers it; plain spans always stay, also as parts of longer ones.
 """
 
 from __future__ import annotations
@@ -142,7 +142,7 @@ def spans(text: str) -> list[tuple[str, int, int, bool]]:
             start, end = hidden.starts[start], hidden.ends[end - 1]
             if kind == "email" and label not in SUFFIXES and " at " in text[start:end].lower():
                 continue
-            if all(end <= s or start >= e for _, s, e, _ in found):
+            if not any(k == kind and s <= start and end <= e for k, s, e, _ in found):
                 found.append((kind, start, end, False))
         found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
     return found
@@ -169,11 +169,11 @@ def find(docs: DataFrame) -> DataFrame:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """``docs`` with every span of ``text`` replaced by its kind in brackets; null texts stay null."""
+    """``docs`` with every span of ``text`` replaced by its kind in brackets, overlapping ones as one; null texts stay null."""
     from pyspark.sql import functions as F
 
     found = find(docs)
     masked = F.expr("""aggregate(pii, struct('' AS done, 0 AS at),
-        (a, s) -> if(s.end <= a.at, a, struct(concat(a.done, substring(text, a.at + 1, greatest(s.start - a.at, 0)), '[', s.kind, ']') AS done, s.end AS at)),
+        (a, s) -> if(s.start < a.at, struct(a.done AS done, greatest(a.at, s.end) AS at), struct(concat(a.done, substring(text, a.at + 1, s.start - a.at), '[', s.kind, ']') AS done, s.end AS at)),
         a -> concat(a.done, substring(text, a.at + 1)))""")
     return found.withColumn("text", F.when(F.size("pii") > 0, masked).otherwise(F.col("text"))).select(*docs.columns)
