@@ -177,6 +177,16 @@ def test_partly_disguised_identifiers_are_masked_whole(spark):
     assert [s for s in pii.spans(hidden[0]) if s[3]] == [("email", 9, 26, True)]
 
 
+def test_spelled_identifiers_need_no_other_disguise():
+    # Addresses and numbers made up for the test.
+    for hidden in ("one nine two dot one six eight dot one dot one", "+1 415 555 one two three four", "john at example.com", "jo at example dot cz", "ann at mail dot example dot co dot nz"):
+        text = f"(so: {hidden}) one more"
+        assert [text[s:e] for _, s, e, _ in pii.spans(text)] == [hidden]
+    assert [s[3] for s in pii.spans("call +1 415 555 0100 one day")] == [True]
+    for plain in ("They met at noon.Then one of two left.", "It opens at 5.30 or at seven.", "one, two, three dots"):
+        assert pii.spans(plain) == []
+
+
 def test_language_of_unseen_texts(spark):
     letters = {"aa": list("abcde"), "bb": list("eafgh")}
     make = lambda lang: " ".join("".join(random.choice(letters[lang], 5)) for _ in range(30))

@@ -1,7 +1,7 @@
 """Personal data in texts, plain or disguised, as spans of the original characters.
 
 Plain identifiers are found as written. Then small transducers rewrite disguises:
-look-alike letters and digits become ASCII, runs of spelled digits become digits,
+look-alike letters and digits become ASCII, spelled digits become digits,
 and spelled or bracketed "at" and "dot" become signs. Each rewritten character
 keeps the source characters it came from, so an identifier found in the rewritten
 text is reported where it stands in the source. Such a span is added unless a plain
@@ -11,6 +11,7 @@ one of its kind covers it; plain spans always stay, also as parts of longer ones
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,6 +26,7 @@ _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
+_LONE = re.compile(r"(?<=[0-9])[ ().-]+[0-9]$")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 #: Letters and digits that look like ASCII ones: Cyrillic, Greek and full-width forms.
@@ -38,7 +40,7 @@ DIGIT_WORDS = dict(zip("zero one two three four five six seven eight nine".split
 _ALIKE = re.compile(f"[{re.escape(''.join(LOOKALIKES))}]")
 _FOLD = str.maketrans(LOOKALIKES)
 _WORD = "|".join(DIGIT_WORDS)
-_SPELLED = re.compile(rf"\b(?:{_WORD})(?:[ ,-]+(?:{_WORD}|[0-9]))+\b", re.I)
+_SPELLED = re.compile(rf"\b(?:{_WORD})(?:[ ,-]+(?:{_WORD}|[0-9]))*\b", re.I)
 _DIGIT_WORD = re.compile(rf"(?:{_WORD})[ ,-]*|[0-9][ ,-]*", re.I)
 _AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?| at "
 _DOT = r" ?[\[({<] ?(?:dot|punkt|point|\.) ?[\])}>] ?| dot "
@@ -46,9 +48,26 @@ _DOT = r" ?[\[({<] ?(?:dot|punkt|point|\.) ?[\])}>] ?| dot "
 _MAIL = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9_%+-]+(?:(?:{_DOT}|\.)[A-Za-z0-9_%+-]+)*(?:{_AT}|@)[A-Za-z0-9-]+(?:(?:{_DOT}|\.)[A-Za-z0-9-]+)+", re.I)
 _DOT_NUMBERS = re.compile(rf"(?<![0-9.])[0-9]{{1,3}}(?:(?:{_DOT}|\.)[0-9]{{1,3}}){{3}}(?![0-9])", re.I)
 _SIGNS = re.compile(f"({_AT})|({_DOT})", re.I)
-#: Last labels that let words alone ("name at example dot com") count as an address.
-SUFFIXES = set("com org net edu gov mil int info biz io co ai app dev me uk us ca au de fr es it nl be ch at se no dk fi pl pt br mx in jp cn ru eu".split())
-_HINT = re.compile(r"[\[({<] ?(?:at|@|dot|punkt|point|\.) ?[\])}>]| dot ", re.I)
+#: Without one of these there is no address or number to put signs into.
+_HINT = re.compile(rf"@|{_AT}|{_DOT}", re.I)
+#: Country codes that end a domain.
+COUNTRIES = set("""ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bv bw by bz
+    ca cc cd cf cg ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr
+    ga gb gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp
+    ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz
+    na nc ne nf ng ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw
+    sa sb sc sd se sg sh si sj sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz
+    ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw""".split())
+
+
+def _is_address(mail: str) -> bool:
+    """Whether a mailbox and domain around a spelled "at" read as an address, not as a sentence.
+
+    The last label is a country code or a longer word. A capital after a small label
+    starts a sentence ("at noon.Then").
+    """
+    *_, before, last = mail.rpartition("@")[2].split(".")
+    return (last.lower() in COUNTRIES or len(last) > 2 and last.replace("-", "").isalnum() and not last.isdigit()) and not (before[-1:].islower() and last[0].isupper())
 
 
 def luhn(digits: str) -> bool:
@@ -89,35 +108,51 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 class Rewritten:
-    """A text after rewriting, with the source span of each of its characters."""
+    """A text after rewriting, which knows the source span of each of its characters."""
 
     def __init__(self, text: str):
-        self.text, self.starts, self.ends = text, range(len(text)), range(1, len(text) + 1)
+        self.text = text
+        #: Of each rewriting: starts and ends of the new pieces, and starts and ends of what they replaced.
+        self.steps: list[tuple[list[int], ...]] = []
 
     def replace(self, pieces: list[tuple[int, int, str]]) -> None:
         """Replace each (start, end, new) of the present text, in order and without overlap."""
-        text, starts, ends, at = [], [], [], 0
-        for start, end, new in [*pieces, (len(self.text), len(self.text), "")]:
+        text, at, size, step = [], 0, 0, ([], [], [], [])
+        for start, end, new in pieces:
             text += [self.text[at:start], new]
-            starts += [*self.starts[at:start], *[self.starts[start]] * len(new)] if new else self.starts[at:start]
-            ends += [*self.ends[at:start], *[self.ends[end - 1]] * len(new)] if new else self.ends[at:start]
-            at = end
-        self.text, self.starts, self.ends = "".join(text), starts, ends
+            size += start - at
+            for values, value in zip(step, (size, size + len(new), start, end)):
+                values.append(value)
+            size, at = size + len(new), end
+        self.text = "".join([*text, self.text[at:]])
+        self.steps.append(step)
+
+    def source(self, start: int, end: int) -> tuple[int, int]:
+        """Where the characters from ``start`` to ``end`` stand in the source."""
+        last = end - 1
+        for starts, ends, old_starts, old_ends in reversed(self.steps):
+            i, j = bisect_right(starts, start) - 1, bisect_right(starts, last) - 1
+            if i >= 0:
+                start = old_starts[i] if start < ends[i] else start - ends[i] + old_ends[i]
+            if j >= 0:
+                last = old_ends[j] - 1 if last < ends[j] else last - ends[j] + old_ends[j]
+        return start, last + 1
 
 
 def rewrite(text: str) -> Rewritten | None:
     """The text without disguises, or None if it has none."""
     folded = text.translate(_FOLD) if not text.isascii() and _ALIKE.search(text) else text
     out = Rewritten(folded)
-    spelled = [(m.start() + d.start(), m.start() + d.end(), _digit(d[0])) for m in _SPELLED.finditer(folded) if m[0].count(" ") + m[0].count("-") + m[0].count(",") >= 6
-               for d in _DIGIT_WORD.finditer(m[0])]
+    spelled = [(m.start() + d.start(), m.start() + d.end(), _digit(d[0])) for m in _SPELLED.finditer(folded) for d in _DIGIT_WORD.finditer(m[0])]
     if spelled:
         out.replace(spelled)
     signs = []
     if _HINT.search(out.text):
         for whole in (_MAIL, _DOT_NUMBERS):
             for m in whole.finditer(out.text):
-                signs += [(m.start() + s.start(), m.start() + s.end(), "@" if s[1] else ".") for s in _SIGNS.finditer(m[0])]
+                found = [(m.start() + s.start(), m.start() + s.end(), "@" if s[1] else ".") for s in _SIGNS.finditer(m[0])]
+                if whole is _DOT_NUMBERS or " at " not in m[0].lower() or _is_address(_SIGNS.sub(lambda s: "@" if s[1] else ".", m[0])):
+                    signs += found
     if signs:
         ordered = []
         for s in sorted(signs):
@@ -138,10 +173,11 @@ def spans(text: str) -> list[tuple[str, int, int, bool]]:
     hidden = rewrite(text)
     if hidden:
         for kind, start, end in plain_spans(hidden.text):
-            label = hidden.text[start:end].rpartition(".")[2].lower()
-            start, end = hidden.starts[start], hidden.ends[end - 1]
-            if kind == "email" and label not in SUFFIXES and " at " in text[start:end].lower():
-                continue
+            # A single spelled digit after a whole number belongs to the sentence ("call +1 415 555 0100 one day").
+            tail = _LONE.search(hidden.text, start, end) if kind == "phone" else None
+            if tail and sum(c.isdigit() for c in hidden.text[start:tail.start()]) >= 10 and hidden.text[end - 1] != text[hidden.source(end - 1, end)[0]]:
+                end = tail.start()
+            start, end = hidden.source(start, end)
             if not any(k == kind and s <= start and end <= e for k, s, e, _ in found):
                 found.append((kind, start, end, False))
         found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
