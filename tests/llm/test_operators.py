@@ -72,7 +72,9 @@ def test_common_elements_counts_shared_ones():
     assert partenum.common_elements(sets, columns=7)[0, 1] == len(np.intersect1d(sets[0], sets[1]))
 
 
-def test_repeated_bytes_match_a_scan(docs, texts):
+@pytest.mark.parametrize("hot_rows", [suffixes.HOT_ROWS, 1])
+def test_repeated_bytes_match_a_scan(docs, texts, monkeypatch, hot_rows):
+    monkeypatch.setattr(suffixes, "HOT_ROWS", hot_rows)
     seen: set[bytes] = set()
     got = {r.doc_id: r for r in suffixes.remove_repeats(docs).collect()}
     for i, t in enumerate(texts):
@@ -85,6 +87,19 @@ def test_repeated_bytes_match_a_scan(docs, texts):
         assert got[i].kept == bytes(np.frombuffer(data, np.uint8)[~gone]) and got[i].n_removed == gone.sum()
 
 
+def test_no_merge_holds_all_regions_of_a_common_passage(spark, monkeypatch):
+    monkeypatch.setattr(suffixes, "HOT_ROWS", 50)
+    sizes, merged = [], suffixes._merged
+    monkeypatch.setattr(suffixes, "_merged", lambda runs: sizes.extend(r.n for r in runs.selectExpr("size(doc_id) AS n").collect()) or merged(runs))
+    word = lambda n: " ".join(f"w{x}" for x in random.integers(0, 10**6, n))
+    passage = word(40)
+    # The letters around the passage differ between texts, in one of their three bytes at least.
+    rows = [(i, f"{word(20)}{chr(0x4e00 + i)}{passage}{chr(0x4e00 + i)}{word(20)}", None) for i in range(200)]
+    removed = {r.doc_id: r.n_removed for r in suffixes.remove_repeats(spark.createDataFrame(rows, DOCS)).collect()}
+    assert removed[0] == 0 and all(len(passage) <= removed[i] <= len(passage) + 6 for i in range(1, 200))
+    assert sum(sizes) <= 50
+
+
 def test_merge_keeps_order_and_prefixes():
     runs = [sorted(bytes(random.integers(97, 99, int(n)).astype(np.uint8)) for n in random.integers(0, 9, 30)) for _ in range(5)]
     merged = list(suffixes.merge_runs([suffixes.front_code(r) for r in runs]))

@@ -13,6 +13,9 @@ region. Equal windows have equal seeds at equal places, so:
    last one put out, so no byte of a known prefix is compared again. The merged
    order and its common prefixes are a suffix array of the seeds; windows are equal
    if they agree in it to the right of the seed and in the bytes to the left.
+4. A seed with many regions would make one merge too large for a task. The windows of
+   its regions are hashed instead, and an aggregate over all tasks keeps the earliest
+   place of each hash; every other place is repeated.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from vecloom.session import work_dir
 LENGTH = 100
 SEED = 24
 _RUN_ROWS = 100_000
+#: Regions of one seed above which their windows are compared by hash instead of in one merge.
+HOT_ROWS = 10_000
 
 
 def regions(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -240,6 +245,39 @@ def _merged(runs: DataFrame) -> DataFrame:
     return runs.groupBy("part").applyInArrow(merge, "doc_id bigint, first int, last int")
 
 
+def _later_windows(texts: DataFrame) -> DataFrame:
+    """(doc_id, first, last): windows of the regions listed per text that occur earlier in such a region."""
+    def hashed(batches):
+        for batch in batches:
+            for doc, text, found in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                data = np.frombuffer(text.as_buffer(), np.uint8)
+                # A text that repeats an id can be shorter than the one that the regions are from.
+                at = np.unique(np.concatenate([np.arange(r["first"], min(r["last"], len(data) - LENGTH) + 1) for r in found]))
+                for part in np.split(at, range(_RUN_ROWS, len(at), _RUN_ROWS)):
+                    if len(part):
+                        low = int(part[0])
+                        keys = T.mix(T.Hashes(data[low: int(part[-1]) + LENGTH]).of(part - low, part - low + LENGTH))
+                        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.full(len(part), doc)), pa.array(part.astype(np.int32))], ["window", "doc_id", "at"])
+
+    earliest = map_arrow(texts, hashed, "window bigint, doc_id bigint, at int").groupBy("window").agg(F.min(F.struct("doc_id", "at")).alias("place"))
+    fresh = earliest.groupBy("place.doc_id").agg(F.collect_list("place.at").alias("fresh"))
+
+    def rest(batches):
+        for batch in batches:
+            docs, firsts, lasts = [], [], []
+            for doc, found, fresh in zip(*(c.to_pylist() for c in batch.columns)):
+                at = np.unique(np.concatenate([np.arange(r["first"], r["last"] + 1) for r in found]))
+                at = np.setdiff1d(at, np.array(fresh or [], np.int64), assume_unique=True)
+                edge = np.flatnonzero(np.diff(at, prepend=-2, append=at[-1:] + 2 if len(at) else []) > 1)
+                docs += [doc] * (len(edge) - 1)
+                firsts += at[edge[:-1]].tolist()
+                lasts += at[edge[1:] - 1].tolist()
+            yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(firsts, pa.int32()), pa.array(lasts, pa.int32())], ["doc_id", "first", "last"])
+
+    regions_of = texts.select("doc_id", "regions").dropDuplicates(["doc_id"])
+    return map_arrow(regions_of.join(fresh, "doc_id", "left").select("doc_id", "regions", "fresh"), rest, "doc_id bigint, first int, last int")
+
+
 def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     """``docs`` with ``kept``, ``n_removed`` and ``n_spans``: the text without bytes that occur earlier.
 
@@ -257,16 +295,24 @@ def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     by_seed = Window.partitionBy("seed")
     ordered = by_seed.orderBy("region", "doc_id", "first")
     judged = _regions(docs).select("*", (F.isnull("region") | F.coalesce(F.lag("region").over(ordered) == F.col("region"), F.lit(False))).alias("again"),
-                                   (F.min("region").over(by_seed) != F.max("region").over(by_seed)).alias("mixed"))
-    (judged.where("again OR mixed").select("doc_id", "first", "last", *(F.when(~F.col("again"), F.col(c)).alias(c) for c in ("seed", "place")))
+                                   (F.min("region").over(by_seed) != F.max("region").over(by_seed)).alias("mixed"),
+                                   (F.count("*").over(by_seed) > HOT_ROWS).alias("hot"))
+    (judged.where("again OR mixed").select("doc_id", "first", "last", "hot", *(F.when(~F.col("again"), F.col(c)).alias(c) for c in ("seed", "place")))
      .write.parquet(f"{folder}/regions"))
     found = spark.read.parquet(f"{folder}/regions")
 
     is_open = found.where("seed IS NOT NULL")
-    parts = max(1, is_open.count() // 30_000)
-    listed = is_open.groupBy("doc_id").agg(F.collect_list(F.struct("seed", "place", "first", "last")).alias("regions"))
-    _merged(_runs(docs.select("doc_id", "text").join(listed, "doc_id"), parts)).write.parquet(f"{folder}/merged")
+    parts = max(1, is_open.where("NOT hot").count() // 30_000)
+
+    def listed(regions: DataFrame) -> DataFrame:
+        per_text = regions.groupBy("doc_id").agg(F.collect_list(F.struct("seed", "place", "first", "last")).alias("regions"))
+        return docs.select("doc_id", "text").join(per_text, "doc_id")
+
+    _merged(_runs(listed(is_open.where("NOT hot")), parts)).write.parquet(f"{folder}/merged")
     windows = found.where("seed IS NULL").select("doc_id", "first", "last").unionByName(spark.read.parquet(f"{folder}/merged"))
+    if not is_open.where("hot").isEmpty():
+        _later_windows(listed(is_open.where("hot"))).write.parquet(f"{folder}/hot")
+        windows = windows.unionByName(spark.read.parquet(f"{folder}/hot"))
     spans = windows.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("_spans"))
 
     rest = [c for c in docs.columns if c not in ("kept", "n_removed", "n_spans", "_spans")]
