@@ -153,6 +153,15 @@ def test_vector_links_match_all_pairs(spark):
     assert got == {i: int(near[i].sum()) - 1 for i in range(len(rows))} | {i: 0 for i in range(900, 905)}
 
 
+def test_large_cells_keep_vector_lengths_apart(spark, monkeypatch):
+    monkeypatch.setattr(cover_tree, "CELL_ROWS", 20)
+    rows = [(i, [float(x) for x in random.normal(size=8 if i % 2 else 5)], 1) for i in range(60)]
+    rows += [(100 + i, [2.0 * x for x in v], 1) for i, v, _ in rows]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in cover_tree.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    unit = {i: np.array(v) / np.linalg.norm(v) for i, v, _ in rows}
+    assert {i: n for i, (n, _) in got.items()} == {i: sum(len(u) == len(v) and u @ v >= 0.98 for v in unit.values()) - 1 for i, u in unit.items()}
+
+
 def test_pieces_match_the_library_and_cover_the_text(docs, texts):
     import sentencepiece
 

@@ -115,8 +115,11 @@ def near_pairs(a: np.ndarray, b: np.ndarray, least: float, norms_a: np.ndarray,
 
 
 def _cells(vectors: DataFrame) -> DataFrame:
-    """``vectors`` with ``cell``: cells above ``CELL_ROWS`` are split to the nearest of a few members, again and again."""
-    cells = vectors.withColumn("cell", F.lit(""))
+    """``vectors`` with ``cell``: cells above ``CELL_ROWS`` are split to the nearest of a few members, again and again.
+
+    A cell holds vectors of one length, with which its name begins.
+    """
+    cells = vectors.withColumn("cell", F.concat(F.size("embedding").cast("string"), F.lit("/")))
     for _ in range(40):
         large = cells.groupBy("label", "cell").agg(F.count("*").alias("_rows"), *(F.min_by("embedding", F.xxhash64("vec_id", F.lit(i))).alias(f"c{i}") for i in range(FAN_OUT)))
         large = large.where(F.col("_rows") > CELL_ROWS).select("label", "cell", F.array(*(f"c{i}" for i in range(FAN_OUT))).alias("centres")).checkpoint()
@@ -154,21 +157,16 @@ def link_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     cells = _cells(own.select(F.col("first").alias("vec_id"), "embedding", "copies", "label"))
 
     def block(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        """A cell's members in one row for each vector length, with a centre and its covering radius."""
-        out = []
-        rows = table.column("embedding").to_pylist()
+        """A cell's members in one row, with a centre and its covering radius."""
         ids, copies = table.column("vec_id").to_numpy(), table.column("copies").to_numpy()
-        sizes = np.array([len(r) for r in rows])
-        for size in np.unique(sizes):
-            use = np.flatnonzero(sizes == size)
-            members = np.array([rows[i] for i in use])
-            units = members / np.linalg.norm(members, axis=1)[:, None]
-            centre = units.mean(axis=0)
-            radius = float(np.linalg.norm(units - centre, axis=1).max())
-            out.append((key[0].as_py(), f"{key[1].as_py()}/{size}", int(size), centre.tolist(), radius, ids[use].tobytes(), copies[use].tobytes(), members.tobytes()))
+        members = np.array(table.column("embedding").to_pylist())
+        units = members / np.linalg.norm(members, axis=1)[:, None]
+        centre = units.mean(axis=0)
+        radius = float(np.linalg.norm(units - centre, axis=1).max())
+        row = (key[0].as_py(), key[1].as_py(), members.shape[1], centre.tolist(), radius, ids.tobytes(), copies.tobytes(), members.tobytes())
         names = ["label", "cell", "size", "centre", "radius", "ids", "copies", "members"]
         kinds = [pa.int32(), pa.string(), pa.int32(), pa.list_(pa.float64()), pa.float64(), *[pa.binary()] * 3]
-        return pa.table([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
+        return pa.table([pa.array([c], k) for c, k in zip(row, kinds)], names)
 
     folder = work_dir(spark, "cover-tree")
     cells.groupBy("label", "cell").applyInArrow(block, "label int, cell string, size int, centre array<double>, radius double, ids binary, copies binary, members binary").write.parquet(f"{folder}/cells")
