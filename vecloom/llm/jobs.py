@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vecloom.llm import chains, cover_tree, langid, packing, partenum, pieces, pii, quality, shards, suffixes
+from vecloom.llm import chains, cover_tree, langid, packing, partenum, pieces, pii, quality, ranking, shards, suffixes
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,3 +84,8 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fuzzy_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that stand, at least four fifths alike, in an earlier document."""
     return chains.shared_passages(_documents(spark, tables_dir))
+
+
+def benchmark_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best documents for each benchmark item by weighted common terms."""
+    return ranking.search(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
