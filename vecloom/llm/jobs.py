@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vecloom.llm import chains, cover_tree, langid, packing, partenum, pieces, pii, quality, ranking, shards, suffixes
+from vecloom.llm import chains, cover_tree, langid, packing, partenum, pieces, pii, quality, ranking, shards, suffixes, wrappers
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,3 +89,9 @@ def fuzzy_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best documents for each benchmark item by weighted common terms."""
     return ranking.search(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = wrappers.main_text(spark.read.parquet(f"{tables_dir}/pages.parquet"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
