@@ -12,12 +12,18 @@ A signature of two empty cells says nothing and would join many sets, so it is l
 out. While a set has such cells in no more parts than were added, another part still
 meets each partner. A set with more of them adds signatures under another cut of the
 domain, and so does a partner that is like it in this.
+
+Texts that share a common passage and little else also share signatures. Where candidates
+stay apart after a first comparison, they must therefore share one of their rarest elements
+as well: two similar sets do, whatever order of elements "rarest" goes by.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window, functions as F
 
 from vecloom.llm import text as T
@@ -26,7 +32,8 @@ from vecloom.llm.workers import map_arrow
 from vecloom.session import ship_package, work_dir
 
 PAIRED = 16
-BLOCK = 1000
+BLOCK = 500
+COUNTERS, CHUNK = 1 << 20, 1 << 14
 CUTS = 8  # under the last cut, signatures of empty cells are kept
 
 
@@ -149,21 +156,61 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return map_arrow(joined, run, "a bigint, b bigint")
 
 
+def _rare_elements(sets: DataFrame, percent: int) -> DataFrame:
+    """(sig, node): elements of which two similar sets always have one in common.
+
+    These are the rarest of a set, as many as may be missing in a similar one, and one more.
+    Elements are counted in a table of fixed size, which some of them share. That changes
+    their order, the same for all sets, but no result.
+    """
+    def count(batches):
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for elements in batch.column(0):
+                total += np.bincount(_counter(np.frombuffer(elements.as_buffer(), np.uint64)), minlength=COUNTERS)
+        yield pa.RecordBatch.from_arrays([pa.array(range(COUNTERS // CHUNK)), pa.array(list(total.reshape(-1, CHUNK).astype(np.float64)), pa.list_(pa.float64()))], ["chunk", "counts"])
+
+    parts = (map_arrow(sets.select("elements"), count, "chunk bigint, counts array<double>").groupBy("chunk")
+             .agg(vector_to_array(Summarizer.sum(array_to_vector("counts"))).alias("counts")).toArrow().sort_by("chunk"))
+    times = parts.column("counts").combine_chunks().flatten().to_numpy() if len(parts) else np.zeros(COUNTERS)
+    known = sets.sparkSession.sparkContext.broadcast(times)
+
+    def pick(batches):
+        for batch in batches:
+            found = []
+            for elements in batch.column(1):
+                elements = np.frombuffer(elements.as_buffer(), np.uint64)
+                often = known.value[_counter(elements)]
+                rarest = np.lexsort((elements, often))[: len(elements) - -(-percent * len(elements) // 100) + 1]
+                found.append(elements[rarest[often[rarest] > 1]])
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(batch.column(0).to_numpy(), [len(f) for f in found]))], ["sig", "node"])
+
+    return map_arrow(sets.select("node", "elements"), pick, "sig bigint, node bigint")
+
+
+def _counter(elements: np.ndarray) -> np.ndarray:
+    return (elements >> np.uint64(44)).astype(np.int64)
+
+
 def _similar_in_blocks(member: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that join all similar sets among those with large signatures in common.
+    """Links (a, b) that join all similar sets of different groups among those of large signatures.
 
     Sets tied by large signatures form a family, which is cut into blocks. A task
     compares two blocks by one matrix product and returns a star for each group of
-    linked sets, so pairs are never rows.
+    linked sets, so pairs are never rows. The members of the family's largest group are
+    linked already and meet the others only.
     """
     ship_package(member.sparkSession)
     stars = member.join(member.groupBy("sig").agg(F.min("node").alias("least")), "sig").select(F.col("node").alias("a"), F.col("least").alias("b"))
     tied = components(stars)
-    family = tied.unionByName(tied.select(F.col("component").alias("node"), "component").distinct())
-    blocks = family.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = (family.join(blocks, "component").select("node", "component", own.alias("own"), other.alias("other"))
+    family = tied.unionByName(tied.select(F.col("component").alias("node"), "component").distinct()).join(member.select("node", "group").distinct(), "node")
+    sizes = family.groupBy("component", "group").count().groupBy("component").agg(F.max_by("group", "count").alias("largest"), F.max("count").alias("most"), F.sum("count").alias("all"))
+    blocks = sizes.select("component", "largest", F.ceil(F.col("most") / BLOCK).cast("int").alias("linked"), F.ceil((F.col("all") - F.col("most")) / BLOCK).cast("int").alias("others"))
+    in_largest = F.col("group") == F.col("largest")
+    own = F.when(in_largest, F.col("others") + F.pmod(F.xxhash64("node"), F.col("linked"))).otherwise(F.pmod(F.xxhash64("node"), F.col("others"))).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("others") - 1 + F.when(in_largest, 0).otherwise(F.col("linked"))))
+    dealt = (family.join(blocks, "component").where("others > 0").select("node", "component", own.alias("own"), other.alias("other"))
              .select("node", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("task")))
 
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
@@ -196,6 +243,13 @@ def common_elements(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
     return total
 
 
+def _parted(member: DataFrame, groups: DataFrame) -> DataFrame:
+    """(sig, node, group, size): the members of each signature that are not all in one group."""
+    named = member.join(groups, "node", "left").select("sig", "node", F.coalesce("component", "node").alias("group"))
+    parted = named.groupBy("sig").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size")).where("low != high").select("sig", "size")
+    return named.join(parted, "sig")
+
+
 def link_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id): texts linked by Jaccard similarity of at least ``percent`` / 100.
 
@@ -204,9 +258,10 @@ def link_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     texts are one node of the search, told apart from others by a 64-bit hash of
     their set. Rows with a null id are grouped like others.
 
-    Members of a signature are compared with the next and with the first of it.
-    Where that leaves members in different groups, all pairs across them are compared:
-    as rows for signatures of up to ``PAIRED`` members, in blocks for larger ones.
+    Members of a signature are compared with the first of it. Where that leaves members in
+    different groups, those are told apart by their rarest elements, and the members of each
+    such element are compared with the first of it. Pairs that are then still in different groups
+    are all compared: as rows for elements of up to ``PAIRED`` members, in blocks for others.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "partenum")
@@ -222,7 +277,7 @@ def link_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
               .where("least != most AND (before IS NULL OR before != node)"))
     shared.write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
-    near = shared.where("before IS NOT NULL").select(F.explode(F.array("before", "least")).alias("a"), F.col("node").alias("b")).distinct().persist()
+    near = shared.where("before IS NOT NULL").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct().persist()
 
     # Whole sets are built again for candidates only, each from one document.
     ids = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(prints.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node").select("doc_id")
@@ -230,17 +285,24 @@ def link_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     sets = spark.read.parquet(f"{folder}/sets")
 
     links = _similar(near, sets, percent).checkpoint()
-    groups = components(links)
-    member = shared.join(groups, "node", "left").select("sig", "node", F.coalesce("component", "node").alias("group"))
-    parted = member.groupBy("sig").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size")).where("low != high").select("sig", "size")
-    folded = member.join(parted, "sig").checkpoint()
-    few = folded.where(F.col("size") <= PAIRED)
-    left, right = (few.select("sig", F.col("node").alias(n), F.col("group").alias(f"{n}_group")) for n in "ab")
-    across = left.join(right, "sig").where("a < b AND a_group != b_group").select("a", "b").distinct().join(near, ["a", "b"], "left_anti")
-    more = _similar(across, sets, percent).unionByName(_similar_in_blocks(folded.where(F.col("size") > PAIRED), sets, percent)).checkpoint()
-    if not more.isEmpty():
-        groups = components(links.unionByName(more))
     near.unpersist()
+    groups = components(links)
+    apart = _parted(shared.select("sig", "node"), groups).select("node").distinct()
+    if not apart.isEmpty():
+        rare = _rare_elements(sets, percent).join(apart, "node").select("sig", "node")
+        rare.write.parquet(f"{folder}/rare")
+        rare = spark.read.parquet(f"{folder}/rare")
+        stars = _parted(rare, groups).withColumn("a", F.first("node").over(in_order)).withColumn("a_group", F.first("group").over(in_order))
+        links = links.unionByName(_similar(stars.where("a_group != group").select("a", F.col("node").alias("b")).distinct(), sets, percent)).checkpoint()
+        groups = components(links)
+
+        folded = _parted(rare, groups).checkpoint()
+        few = folded.where(F.col("size") <= PAIRED)
+        left, right = (few.select("sig", F.col("node").alias(n), F.col("group").alias(f"{n}_group")) for n in "ab")
+        across = left.join(right, "sig").where("a < b AND a_group != b_group").select("a", "b").distinct()
+        more = _similar(across, sets, percent).unionByName(_similar_in_blocks(folded.where(F.col("size") > PAIRED), sets, percent)).checkpoint()
+        if not more.isEmpty():
+            groups = components(links.unionByName(more))
 
     # Groups are named by their smallest node; documents want the smallest doc_id.
     named = prints.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
