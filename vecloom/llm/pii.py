@@ -44,9 +44,19 @@ _SPELLED = re.compile(rf"\b(?:{_WORD})(?:[ ,-]+(?:{_WORD}|[0-9]))*\b", re.I)
 _DIGIT_WORD = re.compile(rf"(?:{_WORD})[ ,-]*|[0-9][ ,-]*", re.I)
 _AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?| at "
 _DOT = r" ?[\[({<] ?(?:dot|punkt|point|\.) ?[\])}>] ?| dot "
-#: A mailbox and a domain, of which a sign at least is disguised.
-_MAIL = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9_%+-]+(?:(?:{_DOT}|\.)[A-Za-z0-9_%+-]+)*(?:{_AT}|@)[A-Za-z0-9-]+(?:(?:{_DOT}|\.)[A-Za-z0-9-]+)+", re.I)
+#: The sign between mailbox and domain, the domain after it, and what may join the words of a mailbox before it.
+_AT_SIGN = re.compile(rf"{_AT}|@", re.I)
+_SPELLED_DOMAIN = re.compile(rf"[A-Za-z0-9-]+(?:(?:{_DOT}|\.)[A-Za-z0-9-]+)+", re.I)
+_JOINT = re.compile(rf"(?:{_DOT}|\.)$", re.I)
+_LONGEST_JOINT = 12
+#: What announces an address, and words that stand before "at" in sentences.
+_CUE = re.compile(r"(?:[:=(<\[]|\b(?:e-?mail|address|mailbox) is|\b(?:write|mail|e-?mail|wrote|mailto)(?: to)?)\s*$", re.I)
+_SENTENCE = set("""about again all also and anything are available back be both browse buy check contact do docs download everything find found free get go good hello help
+    her here him hosted in info is it join just learn listed live located look looking me meet met more not now off on one online open or order out
+    page people posted published read register see shop site sold something start stay support team that the them there this up us visit was
+    watch website were you""".split())
 _DOT_NUMBERS = re.compile(rf"(?<![0-9.])[0-9]{{1,3}}(?:(?:{_DOT}|\.)[0-9]{{1,3}}){{3}}(?![0-9])", re.I)
+_DOT_SIGN = re.compile(_DOT, re.I)
 _SIGNS = re.compile(f"({_AT})|({_DOT})", re.I)
 #: Without one of these there is no address or number to put signs into.
 _HINT = re.compile(rf"@|{_AT}|{_DOT}", re.I)
@@ -60,14 +70,49 @@ COUNTRIES = set("""ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd b
     ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw""".split())
 
 
-def _is_address(mail: str) -> bool:
-    """Whether a mailbox and domain around a spelled "at" read as an address, not as a sentence.
+def _is_address(mailbox: str, domain: str, before: str) -> bool:
+    """Whether a mailbox and a domain around a spelled "at" read as an address, not as a sentence.
 
     The last label is a country code or a longer word. A capital after a small label
-    starts a sentence ("at noon.Then").
+    starts a sentence ("at noon.Then"). Around a domain in plain writing a mailbox must also
+    look like one, with a digit or a joint in it, or be announced, as places on the web are
+    named after "at" as well ("see the map at example.com").
     """
-    *_, before, last = mail.rpartition("@")[2].split(".")
-    return (last.lower() in COUNTRIES or len(last) > 2 and last.replace("-", "").isalnum() and not last.isdigit()) and not (before[-1:].islower() and last[0].isupper())
+    *_, label, last = _DOT_SIGN.sub(".", domain).split(".")
+    if not (last.lower() in COUNTRIES or len(last) > 2 and last.replace("-", "").isalnum() and not last.isdigit()) or label[-1:].islower() and last[0].isupper():
+        return False
+    if _DOT_SIGN.search(domain) or any(c in "._%+" or c.isdigit() for c in mailbox) or _DOT_SIGN.search(mailbox):
+        return True
+    return mailbox.lower() not in _SENTENCE and _CUE.search(before) is not None
+
+
+def _mails(text: str) -> Iterator[tuple[int, int]]:
+    """Where a mailbox and a domain stand around a sign, of which one at least may be disguised.
+
+    Each sign is met once, and a mailbox reaches back no further than the address before it.
+    """
+    last, sign = 0, _AT_SIGN.search(text)
+    while sign:
+        domain, start, at = _SPELLED_DOMAIN.match(text, sign.end()), sign.start(), sign.start()
+        while domain:
+            word = at
+            while word > last and text[word - 1] != "." and _LOCAL.match(text[word - 1]):
+                word -= 1
+            if word == at:  # a joint without a word before it is no part of the mailbox
+                break
+            start, near = word, max(last, word - _LONGEST_JOINT)
+            joint = _JOINT.search(text[near:word])
+            if not joint:
+                break
+            at = near + joint.start()
+        if domain and start < sign.start():
+            mailbox, between = text[start: sign.start()], text[sign.start(): sign.end()]
+            if between.lower() != " at " or _is_address(mailbox, domain[0], text[max(0, start - 40): start]):
+                yield start, domain.end()
+            last = domain.end()
+            sign = _AT_SIGN.search(text, last)
+        else:
+            sign = _AT_SIGN.search(text, sign.start() + 1)
 
 
 def luhn(digits: str) -> bool:
@@ -148,11 +193,8 @@ def rewrite(text: str) -> Rewritten | None:
         out.replace(spelled)
     signs = []
     if _HINT.search(out.text):
-        for whole in (_MAIL, _DOT_NUMBERS):
-            for m in whole.finditer(out.text):
-                found = [(m.start() + s.start(), m.start() + s.end(), "@" if s[1] else ".") for s in _SIGNS.finditer(m[0])]
-                if whole is _DOT_NUMBERS or " at " not in m[0].lower() or _is_address(_SIGNS.sub(lambda s: "@" if s[1] else ".", m[0])):
-                    signs += found
+        for start, end in (*_mails(out.text), *(m.span() for m in _DOT_NUMBERS.finditer(out.text))):
+            signs += [(start + s.start(), start + s.end(), "@" if s[1] else ".") for s in _SIGNS.finditer(out.text[start:end])]
     if signs:
         ordered = []
         for s in sorted(signs):
@@ -172,13 +214,15 @@ def spans(text: str) -> list[tuple[str, int, int, bool]]:
     found = [(*s, True) for s in plain_spans(text)]
     hidden = rewrite(text)
     if hidden:
+        written = {kind: [s[1:3] for s in found if s[0] == kind] for kind in KINDS}
         for kind, start, end in plain_spans(hidden.text):
             # A single spelled digit after a whole number belongs to the sentence ("call +1 415 555 0100 one day").
             tail = _LONE.search(hidden.text, start, end) if kind == "phone" else None
             if tail and sum(c.isdigit() for c in hidden.text[start:tail.start()]) >= 10 and hidden.text[end - 1] != text[hidden.source(end - 1, end)[0]]:
                 end = tail.start()
             start, end = hidden.source(start, end)
-            if not any(k == kind and s <= start and end <= e for k, s, e, _ in found):
+            at = bisect_right(written[kind], start, key=lambda s: s[0]) - 1
+            if at < 0 or end > written[kind][at][1]:
                 found.append((kind, start, end, False))
         found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
     return found
