@@ -26,7 +26,9 @@ from vecloom.session import ship_package, work_dir
 
 CELL_ROWS = 2000
 FAN_OUT = 8
-_LEAF = 24
+_LEAF = 64
+_BALLS = 64
+_FEW = 4
 _SLACK = 1e-6
 
 
@@ -35,31 +37,34 @@ class Node:
 
     __slots__ = ("centre", "radius", "low", "high", "children", "centres", "radii")
 
-    def __init__(self, units: np.ndarray, order: np.ndarray, low: int, high: int, target: float):
+    def __init__(self, units: np.ndarray, order: np.ndarray, low: int, high: int, target: float, scattered: bool = False):
         members = order[low:high]
         self.low, self.high, self.children = low, high, []
         self.centre = units[members[0]]
         far = np.linalg.norm(units[members] - self.centre, axis=1)
         self.radius = float(far.max())
-        if high - low <= _LEAF or self.radius == 0:
+        if high - low <= _LEAF or self.radius == 0 or scattered:
             return
         while target >= self.radius:
             target /= 2
-        left, at = np.arange(high - low), low
-        groups = []
-        while len(left):  # cover the members with balls of the level's radius
+        left, groups, apart = np.arange(high - low), [], []
+        while len(left) and len(groups) + len(apart) < _BALLS:  # cover the members with balls of the level's radius
             near = np.linalg.norm(units[members[left]] - units[members[left[0]]], axis=1) <= target
-            groups.append(members[left[near]])
+            (groups if near.sum() > _FEW else apart).append(members[left[near]])
             left = left[~near]
-            if len(groups) == 4 * _LEAF and len(left):  # far points apart from each other stay one scattered child
-                groups.append(members[left])
-                break
-        order[low:high] = np.concatenate(groups)
+        # Members that hardly any ball gathers can't be told apart by radii: they stay one leaf.
+        apart = np.concatenate([*apart, members[left]])
+        order[low:high] = np.concatenate([*groups, apart])
+        at = low
         for group in groups:
             if len(group) == high - low:
                 return
             self.children.append(Node(units, order, at, at + len(group), target / 2))
             at += len(group)
+        if at < high:
+            if at == low:
+                return
+            self.children.append(Node(units, order, at, high, target / 2, scattered=True))
         self.centres = np.stack([c.centre for c in self.children])
         self.radii = np.array([c.radius for c in self.children])
 
@@ -146,15 +151,17 @@ def link_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     ``n_links`` counts the vectors linked directly, ``component_id`` is the smallest
     vec_id reachable by links. Null and zero vectors, those with null or non-finite
     components and those without a label link with nothing. Equal vectors are one
-    member with a weight. Vectors of different lengths in a label do not link.
+    member with a weight. Vectors of different lengths in a label do not link. A vector with
+    a null id links like others and never names a group that has another id. Other columns
+    are ignored, and an empty table gives an empty result.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     sound = F.expr("label IS NOT NULL AND embedding IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity')) AND exists(embedding, x -> x != 0)")
     every = vectors.select("vec_id", F.col("label").cast("int").alias("label"), F.col("embedding").cast("array<double>").alias("embedding"))
     own = every.where(sound).groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
-    own = own.checkpoint()
-    cells = _cells(own.select(F.col("first").alias("vec_id"), "embedding", "copies", "label"))
+    own = own.withColumn("key", F.monotonically_increasing_id()).checkpoint()  # ids may be null or repeated, keys may not
+    cells = _cells(own.select(F.col("key").alias("vec_id"), "embedding", "copies", "label"))
 
     def block(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         """A cell's members in one row, with a centre and its covering radius."""
@@ -199,8 +206,9 @@ def link_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
 
     found = map_arrow(pairs.repartition(F.expr("xxhash64(label, cell_a, cell_b)")), links, "a bigint, b bigint, links bigint").checkpoint()
     groups = components(found.select("a", "b"))
-    direct = found.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
-    named = (own.join(direct, "first", "left").join(groups.withColumnRenamed("node", "first"), "first", "left")
-             .select("label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "first").alias("component")))
+    direct = found.groupBy(F.col("a").alias("key")).agg(F.sum("links").alias("links"))
+    linked = own.join(direct, "key", "left").join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    named = (linked.join(linked.groupBy("component").agg(F.min("first").alias("component_id")), "component")
+             .select("label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), "component_id"))
     return (every.join(named, ["label", "embedding"], "left")
-            .select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id")))
+            .select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")))
