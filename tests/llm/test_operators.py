@@ -72,6 +72,16 @@ def test_common_elements_counts_shared_ones():
     assert partenum.common_elements(sets, columns=7)[0, 1] == len(np.intersect1d(sets[0], sets[1]))
 
 
+def test_sketches_rule_out_no_similar_sets():
+    for size, keep in ((5, 0.9), (300, 0.85), (300, 0.2), (9000, 0.9)):
+        a = np.unique(random.integers(0, 1 << 63, size).astype(np.uint64) * np.uint64(2))
+        b = np.unique(np.concatenate((a[random.random(len(a)) < keep], random.integers(0, 1 << 63, size // 20).astype(np.uint64))))
+        common, rows = len(np.intersect1d(a, b)), [np.frombuffer(partenum.sketch(s), np.uint8)[None] for s in (a, b)]
+        found = partenum.may_be_similar(*rows, 80)[0]
+        assert found or 100 * common < 80 * (len(a) + len(b) - common)
+        assert not (found and size == 300 and keep == 0.2)
+
+
 @pytest.mark.parametrize("hot_rows", [suffixes.HOT_ROWS, 1])
 def test_repeated_bytes_match_a_scan(docs, texts, monkeypatch, hot_rows):
     monkeypatch.setattr(suffixes, "HOT_ROWS", hot_rows)

@@ -33,7 +33,8 @@ from vecloom.session import ship_package, work_dir
 
 PAIRED = 16
 BLOCK = 500
-COUNTERS, CHUNK = 1 << 20, 1 << 14
+COUNTERS, CHUNK = 1 << 18, 1 << 14
+SKETCH_BITS = 2048
 CUTS = 8  # under the last cut, signatures of empty cells are kept
 
 
@@ -133,13 +134,37 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             for _, data, offsets in T.slices(batch.column(0)):
                 sets = shingles(data, offsets, width)
-                yield pa.RecordBatch.from_arrays([pa.array(fingerprint(sets)), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "elements"])
+                yield pa.RecordBatch.from_arrays([pa.array(fingerprint(sets)), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([sketch(s) for s in sets], pa.binary())],
+                                                 ["node", "elements", "sketch"])
 
-    return map_arrow(docs.select("text"), run, "node bigint, elements binary")
+    return map_arrow(docs.select("text"), run, "node bigint, elements binary, sketch binary")
+
+
+def sketch(elements: np.ndarray) -> bytes:
+    """The size of a set and a bit for each of its elements, some of which share one."""
+    bits = np.zeros(SKETCH_BITS, bool)
+    bits[(elements >> np.uint64(53)).astype(np.int64)] = True
+    return len(elements).to_bytes(8, "little") + np.packbits(bits).tobytes()
+
+
+def may_be_similar(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Which rows of the sketches ``a`` and ``b`` may be similar: a bit that one set lacks is an element that it lacks."""
+    size_a, size_b = (np.ascontiguousarray(s[:, :8]).view(np.int64)[:, 0] for s in (a, b))
+    a, b = a[:, 8:], b[:, 8:]
+    common = np.minimum(size_a - np.bitwise_count(a & ~b).sum(axis=1, dtype=np.int64), size_b - np.bitwise_count(b & ~a).sum(axis=1, dtype=np.int64))
+    return 100 * common >= percent * (size_a + size_b - common)
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The (a, b) whose whole sets are similar."""
+    """The (a, b) whose whole sets are similar; sketches of fixed size rule most others out before sets are shuffled."""
+    def rule_out(batches):
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, 8 + SKETCH_BITS // 8) for i in (2, 3))
+            yield batch.select([0, 1]).filter(pa.array(may_be_similar(a, b, percent)))
+
+    first, second = (sets.select(F.col("node").alias(n), F.col("sketch").alias(f"{n}_sketch")) for n in "ab")
+    pairs = map_arrow(pairs.join(first, "a").join(second, "b").select("a", "b", "a_sketch", "b_sketch"), rule_out, "a bigint, b bigint")
+
     def run(batches):
         for batch in batches:
             keep = []
@@ -190,7 +215,7 @@ def _rare_elements(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _counter(elements: np.ndarray) -> np.ndarray:
-    return (elements >> np.uint64(44)).astype(np.int64)
+    return (elements >> np.uint64(46)).astype(np.int64)
 
 
 def _similar_in_blocks(member: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
