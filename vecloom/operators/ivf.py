@@ -40,6 +40,8 @@ MAX_MODEL_BYTES = 512 << 20
 #: Training rows of a collection up to this size are trained in one task.
 TASK_BYTES = 8 << 20
 TOLERANCE = 1e-7
+#: Candidates of a collection that a search task gathers before it merges them.
+PENDING_ROWS = 1 << 18
 PARTIAL_SCHEMA = "collection string, subspace int, code int, n long, sums array<double>, sse double"
 ASSIGN_SCHEMA = "vector_id long, collection string, list_id int, distance double, residual array<float>"
 
@@ -480,6 +482,13 @@ def _topk_of_scores(scores, qids, kk, mids, metric):
     return rows[keep], ids[keep], s_sel[keep], k_sel[keep]
 
 
+def _merge_parts(parts: list, kmax: int) -> tuple:
+    """The best ``kmax`` candidates of every query over all ``parts``."""
+    if len(parts) == 1:
+        return parts[0]
+    return _merge_running(parts[0], tuple(np.concatenate(c) for c in zip(*parts[1:])), kmax)
+
+
 def _search_broadcast_kernel(batches, payload_bc, model_bc, pq_bits):
     payload = payload_bc.value
     model = model_bc.value
@@ -500,11 +509,15 @@ def _search_broadcast_kernel(batches, payload_bc, model_bc, pq_bits):
                 if not qsel.any():
                     continue
                 sc = score_list(qmat[qsel], cents[lst], ds, books, codes_all[sel], metric)
-                cand = _topk_of_scores(sc, qids[qsel], kk[qsel], mids_all[sel], metric)
-                running[coll] = _merge_running(running.get(coll), cand, int(kk.max()))
-    for parts in running.values():
-        if parts[0].size:
-            yield _candidate_batch(parts)
+                parts = running.setdefault(coll, [])
+                parts.append(_topk_of_scores(sc, qids[qsel], kk[qsel], mids_all[sel], metric))
+                # merging sorts all rows, so it waits until they have grown by a multiple
+                if sum(p[0].size for p in parts[1:]) > max(PENDING_ROWS, 4 * parts[0][0].size):
+                    running[coll] = [_merge_parts(parts, int(kk.max()))]
+    for coll, parts in running.items():
+        best = _merge_parts(parts, int(payload[coll][1].max()))
+        if best[0].size:
+            yield _candidate_batch(best)
 
 
 def _search_block_kernel(model_bc, pq_bits):

@@ -3,15 +3,16 @@
 A kNN join is a theta join followed by a top-k per query. Emitting every
 (query, vector) pair as a row would be quadratic in rows, so the pairs are
 scored inside tasks with numpy over Arrow batches, and each task emits only its
-local best candidates. Two physical strategies share one kernel:
+local best candidates. Three physical strategies share one kernel:
 
 - **broadcast**: when the valid queries measure under ``broadcast_bytes``, they
   are shipped once to every executor and each base partition is scored where it
   lies; the base vectors are never shuffled.
-- **blocked**: otherwise queries and base vectors of each collection are split
-  into hash blocks of bounded size and every (query block, base block) pair of
-  the collection is scored in one co-grouped task. A large collection simply
-  gets more blocks, so no task holds more than a block of each side.
+- **cells**: otherwise base vectors are grouped around pivots, and a query meets
+  only the cells that can hold one of its k best (see :mod:`vecloom.operators.cells`).
+- **blocked**: large searches by cosine split queries and base vectors of each
+  collection into hash blocks of bounded size, and every (query block, base block)
+  pair of the collection is scored in one co-grouped task.
 
 Local candidates are merged with ``row_number() <= K`` over ``query_id`` (a
 literal bound, so Spark inserts its partial group limit before the shuffle).
@@ -252,6 +253,10 @@ def knn_candidates(
             lambda it: _broadcast_kernel(it, bc, exclude_self), CANDIDATE_SCHEMA
         )
         return cand, kmax
+    if queries.where(F.col("metric") == "cosine").isEmpty():
+        from vecloom.operators.cells import cell_candidates
+
+        return cell_candidates(queries, base, exclude_self=exclude_self, query_block=query_block, base_block=base_block), kmax
     # Blocked strategy: bounded blocks per collection.
     counts = (
         queries.groupBy("collection").agg(F.count(F.lit(1)).alias("nq"))
