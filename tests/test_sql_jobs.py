@@ -33,6 +33,7 @@ CASES = {
     "build_stage_times": (jobs.build_stage_times, jobs.BUILD_STAGE_TIMES_SQL),
     "run_metrics_builds": (reports.run_metrics_builds, reports.RUN_METRICS_BUILDS_SQL),
     "run_metrics_searches": (reports.run_metrics_searches, reports.RUN_METRICS_SEARCHES_SQL),
+    "gpu_cpu_comparison": (reports.gpu_cpu_comparison, reports.GPU_CPU_COMPARISON_SQL),
     "memory_profile_summary": (reports.memory_profile_summary, reports.MEMORY_PROFILE_SUMMARY_SQL),
     "workload_config_grid": (reports.workload_config_grid, reports.WORKLOAD_CONFIG_GRID_SQL),
     "device_utilization_windows": (telemetry.device_utilization_windows, telemetry.DEVICE_UTILIZATION_WINDOWS_SQL),
@@ -43,6 +44,7 @@ CASES = {
 }
 
 WRITING = {
+    "index_coverage": (jobs.index_coverage, jobs.INDEX_COVERAGE_SQL),
     "benchmark_report": (reports.benchmark_report, reports.BENCHMARK_REPORT_SQL),
     "combined_report": (reports.combined_report, reports.COMBINED_REPORT_SQL),
     "report_csv_export": (reports.report_csv_export, reports.REPORT_CSV_EXPORT_SQL),
