@@ -125,3 +125,25 @@ def test_lloyd_recovers_separated_clusters(spark):
     cents = ivf.train_coarse(df, n_lists=4)["c"]
     found = sorted(map(tuple, np.round(cents).astype(int)))
     assert found == sorted(map(tuple, centres.astype(int)))
+
+
+def test_search_reads_only_probed_lists(spark, scratch_dir):
+    # Made-up vectors in 64 clusters; three queries probe at most 12 of 64 lists.
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(64, 8)) * 20
+    points = (centres[np.arange(4000) % 64] + rng.normal(size=(4000, 8))).astype(np.float32)
+    base = spark.createDataFrame([("c", i, p.tolist()) for i, p in enumerate(points)], "collection string, vector_id long, vector array<float>")
+    cents = ivf.train_coarse(base, n_lists=64)
+    assigned = ivf.assign_lists(base, cents).checkpoint()
+    books = ivf.train_pq(assigned.select("collection", "vector_id", F.col("residual").alias("vector")), {"c": 8})
+    ivf.by_list(ivf.encode(assigned, books)).write.parquet(f"{scratch_dir}/codes")
+    codes = spark.read.parquet(f"{scratch_dir}/codes")
+    queries = base.where("vector_id < 3").select("collection", F.col("vector_id").alias("query_id"), F.lit(10).alias("k"), F.lit("l2").alias("metric"), "vector")
+    found, kmax = ivf.search(queries, codes, cents, books, n_probes=4)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "list_id" in plan.split("PushedFilters: [")[1].split("ReadSchema")[0]
+    hits = {(r.query_id, r.vector_id) for r in knn.merge_topk(found, kmax).collect()}
+    truth = {(r.query_id, r.vector_id) for r in knn.exact_knn(queries, base).collect()}
+    assert len(hits) == 30 and len(hits & truth) >= 24
+    stored = spark.read.parquet(f"{scratch_dir}/codes").select("list_id", F.input_file_name()).distinct()
+    assert stored.groupBy("list_id").count().where("count > 1").isEmpty()

@@ -428,9 +428,28 @@ def encode(assigned: DataFrame, books: dict, pq_bits: int = 8) -> DataFrame:
     )
 
 
+def by_list(encoded: DataFrame) -> DataFrame:
+    """Codes in the order in which to store them: whole lists side by side, so that a search reads only those it probes."""
+    parts = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return encoded.repartitionByRange(parts, "collection", "list_id").sortWithinPartitions("collection", "list_id")
+
+
 # ---------------------------------------------------------------- search
 
 
+def probed_only(encoded: DataFrame, probed: dict, centroids: dict) -> DataFrame:
+    """``encoded`` without the lists that no query probes, by a filter that Parquet scans take on.
+
+    ``probed``: collection -> list numbers. Nothing is filtered when all lists are probed.
+    """
+    if all(len(probed.get(c, ())) == len(m) for c, m in centroids.items()):
+        return encoded
+    wanted = F.lit(False)
+    for collection, lists in probed.items():
+        wanted |= (F.col("collection") == collection) & F.col("list_id").isin([int(n) for n in lists])
+    return encoded.where(wanted)
+
+
 def decode_codes(blobs, n_sub: int, pq_bits: int) -> np.ndarray:
     dtype = np.uint8 if pq_bits <= 8 else np.dtype("<u2")
     raw = b"".join(blobs)
@@ -589,7 +608,8 @@ def search(queries: DataFrame, encoded: DataFrame, centroids: dict, books: dict,
                 metric,
             )
         bc = spark.sparkContext.broadcast(payload)
-        cand = encoded.select("vector_id", "collection", "list_id", "codes").mapInArrow(
+        probed = {c: np.unique(p[3]) for c, p in payload.items()}
+        cand = probed_only(encoded, probed, centroids).select("vector_id", "collection", "list_id", "codes").mapInArrow(
             lambda it: _search_broadcast_kernel(it, bc, model_bc, pq_bits), CANDIDATE_SCHEMA
         )
         return cand, kmax
