@@ -32,9 +32,10 @@ def expected(rows, least):
     return sorted(((x, n, smallest.get(root(i))) for i, (x, n) in enumerate(zip(ids, links))), key=str)
 
 
-@pytest.mark.parametrize("cell_rows", [cover_tree.CELL_ROWS, 20])
-def test_links_and_groups_match_all_pairs(spark, monkeypatch, cell_rows):
+@pytest.mark.parametrize("cell_rows, tile_bytes", [(cover_tree.CELL_ROWS, cover_tree.TILE_BYTES), (20, cover_tree.TILE_BYTES), (20, 2000)])
+def test_links_and_groups_match_all_pairs(spark, monkeypatch, cell_rows, tile_bytes):
     monkeypatch.setattr(cover_tree, "CELL_ROWS", cell_rows)
+    monkeypatch.setattr(cover_tree, "TILE_BYTES", tile_bytes)
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(12, 8))
     rows = [(1000 - i, i % 2, (centres[i % 12] * rng.uniform(1, 3) + rng.normal(size=8) * rng.choice([0.02, 0.15, 1])).tolist(), 0) for i in range(240)]
