@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -147,3 +149,15 @@ def test_search_reads_only_probed_lists(spark, scratch_dir):
     assert len(hits) == 30 and len(hits & truth) >= 24
     stored = spark.read.parquet(f"{scratch_dir}/codes").select("list_id", F.input_file_name()).distinct()
     assert stored.groupBy("list_id").count().where("count > 1").isEmpty()
+
+
+def test_nearest_holds_few_scores_at_once():
+    rng = np.random.default_rng(4)
+    x, c = rng.normal(size=(20_000, 4)), rng.normal(size=(1_000, 4)).astype(np.float32)
+    c[500:600] = c[:100]  # level centroids: the first one counts
+    tracemalloc.start()
+    index, distance = ivf.nearest(x, c)
+    assert tracemalloc.get_traced_memory()[1] < 32 << 20
+    tracemalloc.stop()
+    every = ((x[:500, None] - c[None].astype(np.float64)) ** 2).sum(axis=2)
+    assert (index[:500] == every.argmin(axis=1)).all() and np.allclose(distance[:500], every.min(axis=1))
