@@ -31,6 +31,15 @@ def test_same_rows_as_a_full_comparison(spark, metric, exclude_self):
     assert got.join(want, ["query_id", "rank", "vector_id", "score"]).count() == want.count()
 
 
+@pytest.mark.parametrize("metric", ["l2", "innerproduct"])
+def test_cells_on_request(spark, metric):
+    base = _vectors(spark, metric)
+    queries = base.select("collection", F.col("vector_id").alias("query_id"), F.lit(7).alias("k"), "metric", "vector")
+    got = knn.exact_knn(queries, base, exclude_self=True, broadcast_bytes=0, query_block=500, base_block=200, clustered=True).checkpoint()
+    want = knn.exact_knn(queries, base, exclude_self=True).checkpoint()
+    assert got.join(want, ["query_id", "rank", "vector_id", "score"]).count() == want.count() == got.count()
+
+
 def test_far_cells_are_skipped(spark):
     base = _vectors(spark, "l2").where("collection = 'far'")
     pivots = pick_seeds(base, {"far": 60})

@@ -70,3 +70,13 @@ def test_exclude_self(spark):
     first = {r.query_id: r.vector_id for r in got.where("rank = 1").collect()}
     assert first[0] == 1 and first[19] == 18
     assert all(first[i] != i for i in first)
+
+
+def test_large_search_gives_k_candidates_per_query(spark):
+    # Made-up vectors without clusters: a block of all of them is no reason for more candidates.
+    rng = np.random.default_rng(3)
+    rows = [("c", i, v.tolist()) for i, v in enumerate(rng.normal(size=(5000, 12)).astype(np.float32))]
+    base = spark.createDataFrame(rows, "collection string, vector_id long, vector array<float>")
+    queries = base.select("collection", F.col("vector_id").alias("query_id"), F.lit(6).alias("k"), F.lit("l2").alias("metric"), "vector")
+    candidates, _ = knn.knn_candidates(queries, base, exclude_self=True, broadcast_bytes=0)
+    assert candidates.count() == 6 * 5000
