@@ -80,3 +80,11 @@ def test_large_search_gives_k_candidates_per_query(spark):
     queries = base.select("collection", F.col("vector_id").alias("query_id"), F.lit(6).alias("k"), F.lit("l2").alias("metric"), "vector")
     candidates, _ = knn.knn_candidates(queries, base, exclude_self=True, broadcast_bytes=0)
     assert candidates.count() == 6 * 5000
+
+
+def test_large_search_of_very_many_collections(spark):
+    ids = spark.range(6000)
+    base = ids.select((F.col("id") % 3000).cast("string").alias("collection"), F.col("id").alias("vector_id"), F.array(F.col("id").cast("float")).alias("vector"))
+    queries = base.select("collection", F.col("vector_id").alias("query_id"), F.lit(1).alias("k"), F.lit("l2").alias("metric"), "vector")
+    found = knn.exact_knn(queries, base, exclude_self=True, broadcast_bytes=0)
+    assert found.where("abs(query_id - vector_id) = 3000 AND score = 9000000").count() == 6000
