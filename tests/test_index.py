@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -161,3 +163,18 @@ def test_nearest_holds_few_scores_at_once():
     tracemalloc.stop()
     every = ((x[:500, None] - c[None].astype(np.float64)) ** 2).sum(axis=2)
     assert (index[:500] == every.argmin(axis=1)).all() and np.allclose(distance[:500], every.min(axis=1))
+
+
+def test_training_sends_one_row_per_subspace():
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(500, 6)).astype(np.float32)
+    books = [x[:40, i: i + 2].copy() for i in (0, 2, 4)]
+    batch = pa.RecordBatch.from_arrays([pa.array(["c"] * 500), pa.array(list(x))], ["collection", "vector"])
+    (out,) = ivf._train_kernel([batch.slice(0, 200), batch.slice(200)], SimpleNamespace(value={"c": (2, books)}))
+    assert out.column("subspace").to_pylist() == [0, 1, 2]
+    for s, book in enumerate(books):
+        part = x[:, 2 * s: 2 * s + 2].astype(np.float64)
+        code = ((part[:, None] - book[None]) ** 2).sum(axis=2).argmin(axis=1)
+        sums = np.array(out.column("sums")[s].as_py()).reshape(40, 4)
+        assert np.array_equal(sums[:, 0], np.bincount(code, minlength=40))
+        assert np.allclose(sums[:, 2:], [part[code == c].sum(axis=0) for c in range(40)])
