@@ -178,3 +178,12 @@ def test_training_sends_one_row_per_subspace():
         sums = np.array(out.column("sums")[s].as_py()).reshape(40, 4)
         assert np.array_equal(sums[:, 0], np.bincount(code, minlength=40))
         assert np.allclose(sums[:, 2:], [part[code == c].sum(axis=0) for c in range(40)])
+
+
+def test_codes_in_training_equal_exact_ones():
+    rng = np.random.default_rng(9)
+    for x in (rng.normal(size=(4000, 2)), rng.integers(0, 9, size=(4000, 3)) + 1e6, rng.normal(size=(4000, 2)) * 1e25, rng.normal(size=(4000, 2)) * 1e-30):
+        x = x.astype(np.float32).astype(np.float64)
+        codes = np.concatenate([x[:150], x[:50]]).astype(np.float32)
+        for got, want in zip(ivf.nearest_code(x, codes), ivf.nearest(x, codes)):
+            assert np.allclose(got, want, rtol=1e-12, atol=0)
