@@ -72,6 +72,13 @@ def test_common_elements_counts_shared_ones():
     assert partenum.common_elements(sets, columns=7)[0, 1] == len(np.intersect1d(sets[0], sets[1]))
 
 
+def test_marked_rows_hold_all_wanted_and_few_others(spark):
+    rows, wanted = spark.range(20000).selectExpr("id", "CAST(id AS STRING) AS name"), spark.range(0, 20000, 40)
+    kept = {r.id: r.name for r in partenum._marked(rows, "id", wanted).collect()}
+    assert set(range(0, 20000, 40)) <= kept.keys() and len(kept) < 600 and all(str(i) == n for i, n in kept.items())
+    assert not partenum._marked(rows, "id", wanted.where("id < 0")).count()
+
+
 def test_sketches_rule_out_no_similar_sets():
     for size, keep in ((5, 0.9), (300, 0.85), (300, 0.2), (9000, 0.9)):
         a = np.unique(random.integers(0, 1 << 63, size).astype(np.uint64) * np.uint64(2))
