@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections import Counter
@@ -9,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from vecloom.llm import chains, cover_tree, langid, packing, partenum, pieces, pii, quality, shards, suffixes
+from vecloom.llm import chains, cover_tree, jobs, langid, packing, partenum, pieces, pii, quality, shards, suffixes
 
 DOCS = "doc_id long, text string, lang string"
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -249,3 +250,12 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     for found in (partenum.link_groups(none), suffixes.remove_repeats(none), chains.shared_passages(none), pieces.encode(none), pii.find(none), quality.cascade(none), packing.pack(packing.cut(none))):
         assert found.count() == 0
+
+
+def test_piece_digests_of_texts_without_pieces(spark, tmp_path):
+    spark.createDataFrame([(1, None), (2, ""), (3, "two words")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in jobs.piece_encoding(spark, str(tmp_path)).collect()}
+    nothing = hashlib.sha256(b"").hexdigest()
+    assert [tuple(got[i])[1:] for i in (1, 2)] == [(0, nothing, nothing, 0)] * 2
+    assert got[3].n_tokens > 0 and got[3].n_bytes == 9
+    assert got[3].decoded_sha256 == hashlib.sha256(b"two words").hexdigest()
